@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing ASCII punctuation (Java's \p{Punct} is exactly the 32
-# ASCII punctuation characters).
-_EDGE_PUNCT = r"^\p{Punct}+|\p{Punct}+$"
+# The 32 ASCII punctuation characters, stripped from token edges.
+ASCII_PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 _EDGE_SPACE = r"^\s+|\s+$"
 
 # Author texts that stand for no particular person.
@@ -30,7 +29,7 @@ def pieces(text: Column) -> Column:
 
 def word_tokens(text: Column) -> Column:
     """Word tokens for counting: pieces with edge punctuation stripped, empties dropped."""
-    stripped = F.transform(pieces(text), lambda t: F.regexp_replace(t, _EDGE_PUNCT, ""))
+    stripped = F.transform(pieces(text), lambda t: F.btrim(t, F.lit(ASCII_PUNCTUATION)))
     return F.filter(stripped, lambda t: t != "")
 
 
@@ -40,10 +39,13 @@ def sentiment_tokens(text: Column) -> Column:
     Edge punctuation is stripped unless fewer than two code points would remain,
     which keeps emoticons such as ':)' whole.
     """
-    def strip(t: Column) -> Column:
-        s = F.regexp_replace(t, _EDGE_PUNCT, "")
-        return F.when(F.length(s) < 2, t).otherwise(s)
-    return F.transform(pieces(text), strip)
+    return sentiment_tokens_of_pieces(pieces(text))
+
+
+def sentiment_tokens_of_pieces(raw: Column) -> Column:
+    """``sentiment_tokens`` for an already split array of pieces."""
+    cores = F.transform(raw, lambda t: F.btrim(t, F.lit(ASCII_PUNCTUATION)))
+    return F.zip_with(raw, cores, lambda t, c: F.when(F.length(c) < 2, t).otherwise(c))
 
 
 def commenter(author: Column) -> Column:

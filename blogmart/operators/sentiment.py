@@ -33,8 +33,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blogmart.functions.text import sentiment_tokens
-from blogmart.operators.sizing import bounded_rows, broadcast_if_small
+from blogmart.functions.text import pieces, sentiment_tokens, sentiment_tokens_of_pieces
+from blogmart.operators.sizing import bounded_rows, broadcast_if_small, spread
 
 # Modifier roles understood by the rules.
 BOOSTER, DAMPENER, NEGATOR, CONTRAST = "booster", "dampener", "negator", "contrast"
@@ -131,22 +131,54 @@ def _roles_of(tokens: Column, roles: Column) -> Column:
     return F.transform(tokens, lambda t: F.try_element_at(roles, t))
 
 
-def score_column(text: Column, model: SentimentModel) -> Column:
-    """Sentiment score of a text column, for a model with an embedded lexicon."""
-    if not model.embedded:
-        raise ValueError("score_column needs an embedded lexicon; use with_sentiment")
+def _literal_keys(d: dict) -> Column:
+    return F.array(*[F.lit(k) for k in sorted(d)]).cast("array<string>")
+
+
+def _hits_map(tokens: Column, keys: Column, full_map: Column) -> Column:
+    """The entries of ``full_map`` whose keys occur in ``tokens``.
+
+    ``array_intersect`` runs on a hash set, so this costs one pass over the
+    tokens; later per-token lookups then scan only the few entries a text hits
+    instead of the whole list.
+    """
+    hits = F.array_intersect(tokens, keys)
+    return F.map_from_arrays(hits, F.transform(hits, lambda k: F.element_at(full_map, k)))
+
+
+def _score_steps(df: DataFrame, text: Column, model: SentimentModel, score_col: str) -> DataFrame:
+    """Add ``score_col`` in staged projections.
+
+    Tokens, their roles and the lexicon entries a text hits are materialised as
+    columns before the per-token pass, so the look-back reads them instead of
+    re-tokenising the text or scanning the whole lexicon per token.
+    """
     rules = model.rules
     lex = _literal_map(model.lexicon_map, "double")
     role_map = _literal_map(model.roles, "string")
-    lowered = F.lower(text)
-    tokens = sentiment_tokens(lowered)
-    roles = _roles_of(tokens, role_map)
-    contrast_pos = F.array_position(roles, CONTRAST) - 1
-    contributions = F.transform(
-        tokens,
-        lambda t, i: _token_contribution(F.try_element_at(lex, t), i, roles, contrast_pos, rules))
-    total = F.aggregate(contributions, F.lit(0.0), lambda acc, x: acc + x)
-    return _emphasised_score(lowered, total, rules)
+    staged = spread(df).withColumn("_sent_text", F.lower(text))
+    staged = staged.withColumn("_sent_pieces", pieces(F.col("_sent_text")))
+    staged = staged.withColumn("_sent_tokens", sentiment_tokens_of_pieces(F.col("_sent_pieces")))
+    staged = staged.withColumn("_sent_lex", _hits_map(F.col("_sent_tokens"),
+                                                      _literal_keys(model.lexicon_map), lex))
+    staged = staged.withColumn("_sent_role_hits", _hits_map(F.col("_sent_tokens"),
+                                                            _literal_keys(model.roles), role_map))
+    staged = staged.withColumn("_sent_roles", F.when(
+        F.size("_sent_lex") > 0, _roles_of(F.col("_sent_tokens"), F.col("_sent_role_hits"))))
+    staged = staged.withColumn("_sent_contrast", F.array_position("_sent_roles", CONTRAST) - 1)
+
+    def contribution(t: Column, i: Column) -> Column:
+        valence = F.try_element_at(F.col("_sent_lex"), t)
+        return F.when(valence.isNotNull(), _token_contribution(
+            valence, i, F.col("_sent_roles"), F.col("_sent_contrast"), rules)).otherwise(F.lit(0.0))
+    total = F.when(F.size("_sent_lex") > 0, F.aggregate(
+        F.transform("_sent_tokens", contribution), F.lit(0.0), lambda acc, x: acc + x)
+    ).otherwise(F.lit(0.0))
+    staged = staged.withColumn("_sent_total", total)
+    staged = staged.withColumn(score_col, _emphasised_score(F.col("_sent_text"),
+                                                            F.col("_sent_total"), rules))
+    return staged.drop("_sent_text", "_sent_pieces", "_sent_tokens", "_sent_lex",
+                       "_sent_role_hits", "_sent_roles", "_sent_contrast", "_sent_total")
 
 
 def label_column(score: Column, rules: SentimentRules | None = None) -> Column:
@@ -163,7 +195,7 @@ def with_sentiment(df: DataFrame, text_col: str, model: SentimentModel,
                    score_col: str = "score", label_col: str = "label") -> DataFrame:
     """Add score and label columns for ``text_col`` to every row of ``df``."""
     if model.embedded:
-        scored = df.withColumn(score_col, score_column(F.col(text_col), model))
+        scored = _score_steps(df, F.col(text_col), model, score_col)
         return scored.withColumn(label_col, label_column(F.col(score_col), model.rules))
     return _with_sentiment_by_join(df, text_col, model, score_col, label_col)
 

@@ -31,3 +31,14 @@ def fits(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast only for a side proven to hold at most ``limit`` rows."""
     return F.broadcast(df) if fits(df, limit) else df
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least the cluster's parallelism before heavy per-row work.
+
+    A large input already arrives in many scan partitions and passes through
+    unchanged; only an input with fewer partitions than cores (one big row
+    group, a tiny file) is redistributed round-robin.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

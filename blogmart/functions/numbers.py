@@ -19,7 +19,7 @@ DECIMAL_TEXT = r"^\d+(\.\d+)?\z"
 
 def vote_value(text: Column) -> Column:
     """A vote: optional sign and digits, read as an integer."""
-    return F.when(text.rlike(SIGNED_INT), F.try_cast(text, "bigint"))
+    return F.when(text.rlike(SIGNED_INT), text.try_cast("bigint"))
 
 
 def is_valid_vote(text: Column) -> Column:
@@ -30,12 +30,12 @@ def is_valid_vote(text: Column) -> Column:
 def declared_count(text: Column) -> Column:
     """A declared comment count: digits, optionally grouped by commas in threes."""
     return F.when(text.rlike(GROUPED_DIGITS),
-                  F.try_cast(F.regexp_replace(text, ",", ""), "bigint"))
+                  F.regexp_replace(text, ",", "").try_cast("bigint"))
 
 
 def plain_count(text: Column) -> Column:
     """A count written as plain digits."""
-    return F.when(text.rlike(PLAIN_DIGITS), F.try_cast(text, "bigint"))
+    return F.when(text.rlike(PLAIN_DIGITS), text.try_cast("bigint"))
 
 
 def trim_spaces(text: Column) -> Column:
@@ -45,7 +45,7 @@ def trim_spaces(text: Column) -> Column:
 def decimal_text(text: Column) -> Column:
     """Space-trimmed digits with an optional '.' and digits, as a double."""
     trimmed = F.trim(text)
-    return F.when(trimmed.rlike(DECIMAL_TEXT), F.try_cast(trimmed, "double"))
+    return F.when(trimmed.rlike(DECIMAL_TEXT), trimmed.try_cast("double"))
 
 
 def is_decimal_text(text: Column) -> Column:
@@ -57,4 +57,4 @@ def score_value(text: Column) -> Column:
 
     'n/a', 'NaN', '-', empty and NULL give NULL.
     """
-    return F.try_cast(F.trim(text), "decimal(38,10)")
+    return F.trim(text).try_cast("decimal(38,10)")

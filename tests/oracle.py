@@ -52,9 +52,38 @@ def assert_same(spark_df, sql: str, data_dir: str, places: int = 6) -> int:
         spark_df.columns, names)
     got = [tuple(r) for r in spark_df.collect()]
     a, b = normalise(got, places), normalise(expected, places)
+    if a != b and _close(got, expected):
+        return len(got)
     if a != b:
         only_spark = list((a - b).items())[:5]
         only_duck = list((b - a).items())[:5]
         raise AssertionError(f"{len(got)} vs {len(expected)} rows; only in Spark: {only_spark}; "
                              f"only in DuckDB: {only_duck}")
     return len(got)
+
+
+def _split(row):
+    exact = tuple(repr(_norm(v, 0)) if not isinstance(v, (float, decimal.Decimal)) else ""
+                  for v in row)
+    approx = tuple(float(v) if isinstance(v, (float, decimal.Decimal)) else None for v in row)
+    return exact, approx
+
+
+def _close(got, expected, tol: float = 1e-9) -> bool:
+    """Bags equal when floats may differ by summation order (relative 1e-9)."""
+    if len(got) != len(expected):
+        return False
+    a = sorted((_split(r) for r in got), key=lambda x: (x[0], [v if v is not None and v == v
+                                                              else 0 for v in x[1]]))
+    b = sorted((_split(r) for r in expected), key=lambda x: (x[0], [v if v is not None and v == v
+                                                                   else 0 for v in x[1]]))
+    for (ea, fa), (eb, fb) in zip(a, b):
+        if ea != eb:
+            return False
+        for x, y in zip(fa, fb):
+            if x is None or y is None:
+                if x is not y and not (x is None and y is None):
+                    return False
+            elif not math.isclose(x, y, rel_tol=tol, abs_tol=tol):
+                return False
+    return True

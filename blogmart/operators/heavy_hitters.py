@@ -1,0 +1,71 @@
+"""Frequent items in one pass with bounded memory (Misra–Gries summaries).
+
+Each task folds its Arrow batches of tokens into a summary of at most ``k``
+counters: a batch's value counts are added to the counters, and when more
+than ``k`` remain, the (k+1)-th largest count is subtracted from all and
+non-positive counters dropped.  This is the mergeable form of the summary, so
+an item's counter in a task underestimates its true count there by at most
+``n_task / (k + 1)``.  Summaries of all tasks are then summed per item with a
+``groupBy`` (combined map-side), giving estimates ``exact - T/(k+1) <= est <=
+exact`` for ``T`` items in total.  Memory per task is ``O(k)`` counters plus
+one batch, whatever the input size; only ``k`` rows per task are shuffled.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+SUMMARY_SCHEMA = T.StructType([
+    T.StructField("item", T.StringType()),
+    T.StructField("count", T.LongType()),
+    T.StructField("n_seen", T.LongType()),
+])
+
+
+def _fold(counters: pd.Series, batch_counts: pd.Series, k: int) -> pd.Series:
+    merged = counters.add(batch_counts, fill_value=0)
+    if len(merged) > k:
+        cut = merged.nlargest(k + 1).iloc[-1]
+        merged = merged - cut
+        merged = merged[merged > 0]
+    return merged
+
+
+def summarize(items: DataFrame, column: str, k: int) -> DataFrame:
+    """Per-task summaries: rows (item, count) plus one row per task whose
+    ``n_seen`` is the number of items the task read (``item`` NULL)."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters = pd.Series(dtype="int64")
+        seen = 0
+        for batch in batches:
+            values = batch[column].dropna()
+            seen += len(values)
+            if len(values):
+                counters = _fold(counters, values.value_counts(), k)
+        out = pd.DataFrame({"item": counters.index.astype(object),
+                            "count": counters.values.astype("int64"), "n_seen": 0})
+        total = pd.DataFrame({"item": [None], "count": [0], "n_seen": [seen]})
+        yield pd.concat([out, total], ignore_index=True)
+
+    return items.select(column).mapInPandas(run, SUMMARY_SCHEMA)
+
+
+def heavy_hitters(items: DataFrame, column: str, k: int) -> tuple[DataFrame, int]:
+    """Merged estimates per item and the total number of items.
+
+    Returns ``(estimates(item, est), n_items)``; ``est`` never exceeds the exact
+    count and falls short of it by at most ``n_items / (k + 1)``.  The input is
+    read once: the per-task summaries (``k`` rows per task) are kept in memory
+    while the total is summed, then merged per item.
+    """
+    summaries = summarize(items, column, k).persist()
+    n_items = summaries.agg(F.sum("n_seen")).collect()[0][0] or 0
+    estimates = (summaries.where(F.col("item").isNotNull())
+                 .groupBy("item").agg(F.sum("count").alias("est")))
+    return estimates, int(n_items)

@@ -40,5 +40,7 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     unchanged; only an input with fewer partitions than cores (one big row
     group, a tiny file) is redistributed round-robin.
     """
+    if df.isStreaming:
+        return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df

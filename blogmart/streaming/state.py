@@ -1,0 +1,80 @@
+"""Stateful pieces of the comment stream.
+
+First arrivals.  ``first_arrivals`` groups each micro-batch by a key and runs
+a small pandas function with Spark's state store (``applyInPandasWithState``):
+the state of a key is one flag, "already seen".  For every key in a batch it
+emits one row per ingestion day present, carrying that day's row count and
+greatest event time; the row of the day holding the key's earliest row is
+marked ``is_first`` (and carries that row's fields) when the key was never
+seen before.  So the earliest version of every key is emitted exactly once,
+whatever the batch boundaries, and state stays one boolean per key.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from blogmart.functions import dates
+
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def prepare(stream: DataFrame, event_text: str | None = "date") -> DataFrame:
+    """Add the numeric helpers the stateful function works on (computed in the JVM)."""
+    out = (stream.withColumn("_ingested_us", F.unix_micros("ingested_at"))
+           .withColumn("_ingest_day", F.floor(F.col("_ingested_us") / _MICROS_PER_DAY).cast("long")))
+    if event_text is not None:
+        out = out.withColumn("_event_us", F.unix_micros(dates.blog_time(F.col(event_text))))
+    else:
+        out = out.withColumn("_event_us", F.lit(None).cast("long"))
+    return out
+
+
+def first_arrivals(stream: DataFrame, keys: Sequence[str], carry: Sequence[str]) -> DataFrame:
+    """Per batch: rows (keys, _ingest_day, _day_rows, _day_max_event_us,
+    _day_max_ingested_us, is_first, *carry) as described in the module notes.
+
+    ``stream`` must come from ``prepare``; ``carry`` names the columns copied
+    from a key's earliest row.
+    """
+    keys, carry = list(keys), [c for c in carry if c not in keys]
+    src = stream.select(*keys, *carry, "_ingested_us", "_ingest_day", "_event_us")
+    carry_fields = [src.schema[c] for c in carry]
+    out_schema = T.StructType(
+        [src.schema[k] for k in keys]
+        + [T.StructField("_ingest_day", T.LongType()), T.StructField("_day_rows", T.LongType()),
+           T.StructField("_day_max_event_us", T.LongType()),
+           T.StructField("_day_max_ingested_us", T.LongType()),
+           T.StructField("is_first", T.BooleanType())]
+        + [T.StructField(f.name, f.dataType, True) for f in carry_fields])
+    state_schema = T.StructType([T.StructField("seen", T.BooleanType())])
+    names = [f.name for f in out_schema]
+
+    def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState):
+        pdf = pd.concat(list(batches), ignore_index=True)
+        days = pdf.groupby("_ingest_day", sort=True).agg(
+            _day_rows=("_ingest_day", "size"), _day_max_event_us=("_event_us", "max"),
+            _day_max_ingested_us=("_ingested_us", "max")).reset_index()
+        for i, k in enumerate(keys):
+            days[k] = key[i]
+        days["is_first"] = False
+        for c in carry:
+            days[c] = None
+        if not state.exists:
+            first = pdf.loc[pdf["_ingested_us"].idxmin()]
+            hit = days["_ingest_day"] == first["_ingest_day"]
+            days.loc[hit, "is_first"] = True
+            for c in carry:
+                days[c] = days[c].astype(object)
+                days.loc[hit, c] = first[c]
+            state.update((True,))
+        yield days[names]
+
+    return src.groupBy(*keys).applyInPandasWithState(
+        run, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)

@@ -33,12 +33,15 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     return F.broadcast(df) if fits(df, limit) else df
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least the cluster's parallelism before heavy per-row work.
-
-    A large input already arrives in many scan partitions and passes through
-    unchanged; only an input with fewer partitions than cores (one big row
-    group, a tiny file) is redistributed round-robin.
+def spread_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a freshly read file scan over at least the cluster's parallelism.
+
+    Only for a plain scan: its partition count comes from the file listing,
+    without running anything.  A large input already arrives in many scan
+    partitions and passes through unchanged; an input with fewer partitions
+    than cores (one big row group, a single small file) is redistributed
+    round-robin so the per-row work that follows uses every core.  After a
+    shuffle, adaptive execution sizes the partitions instead.
     """
     if df.isStreaming:
         return df

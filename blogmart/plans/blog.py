@@ -10,10 +10,15 @@ from pyspark.sql import functions as F
 from blogmart.functions import dates
 from blogmart.functions.text import commenter
 from blogmart.operators import sentiment
+from blogmart.operators.sizing import spread_scan
 from blogmart.operators.versions import current_comments, current_posts
 from blogmart.sources import tables
 
 
+# The large exports, spread over all cores when a scan yields too few partitions.
+SPREAD_TABLES = ("blog_comments", "blog_posts")
+
+
 class Blog:
     """Lazily built frames: raw exports, current versions and labelled comments."""
 
@@ -22,7 +27,8 @@ class Blog:
         self.data_dir = data_dir
 
     def table(self, name: str) -> DataFrame:
-        return tables.read_table(self.spark, self.data_dir, name)
+        df = tables.read_table(self.spark, self.data_dir, name)
+        return spread_scan(df) if name in SPREAD_TABLES else df
 
     @property
     def authors(self) -> DataFrame:

@@ -373,8 +373,12 @@ def _comment_delays(blog: Blog) -> DataFrame:
 
 
 def comment_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per blogger: fewest, median and most seconds from post to comment."""
-    delays = _comment_delays(Blog(spark, data_dir))
+    """Per blogger: fewest, median and most seconds from post to comment.
+
+    The delays feed three aggregations (counts and extremes, then the two
+    histogram passes of the exact median), so they are computed once and kept.
+    """
+    delays = _comment_delays(Blog(spark, data_dir)).persist()
     basic = delays.groupBy("blogger_id").agg(
         F.count(F.lit(1)).alias("n_comments"), F.min("delay_s").alias("min_delay_s"),
         F.max("delay_s").alias("max_delay_s"))

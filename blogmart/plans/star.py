@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blogmart.operators import sentiment
-from blogmart.operators.sizing import broadcast_if_small
+from blogmart.operators.sizing import broadcast_if_small, spread_scan
 from blogmart.session import new_run_folder
 from blogmart.sources import files, tables
 
@@ -120,7 +120,8 @@ class Exports:
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         path = {"blog_authors": self.authors, "blog_posts": self.posts,
                 "blog_comments": self.comments}[table]
-        return files.read_export(spark, path, table, self.fmt)
+        df = files.read_export(spark, path, table, self.fmt)
+        return spread_scan(df) if table != "blog_authors" else df
 
     def model(self, spark: SparkSession) -> sentiment.SentimentModel:
         return sentiment.load_model(

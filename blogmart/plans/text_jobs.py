@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from blogmart.functions import numbers
 from blogmart.functions.text import word_tokens
 from blogmart.operators.heavy_hitters import heavy_hitters
-from blogmart.operators.sizing import broadcast_if_small, spread
-from blogmart.operators.versions import latest_by_key
+from blogmart.operators.sizing import broadcast_if_small
 from blogmart.plans import sql_fragments as q
 from blogmart.plans.blog import Blog, ranked
 
@@ -28,7 +27,7 @@ LIGHT_SHARE = 0.004
 def comment_tokens(blog: Blog) -> DataFrame:
     """(comment_id, token) for every token of every current comment, stop words removed."""
     cur = blog.current_comments("content").where(F.col("content").isNotNull())
-    toks = spread(cur.select("comment_id", "content")).select(
+    toks = cur.select("comment_id", "content").select(
         "comment_id", F.explode(word_tokens(F.col("content"))).alias("token"))
     stops = broadcast_if_small(blog.stop_words.select(F.col("word").alias("token")))
     return toks.join(stops, "token", "left_anti")
@@ -78,7 +77,7 @@ def _post_word_counts(blog: Blog) -> DataFrame:
     posts = (blog.current_posts("blogger_id", "content")
              .where(F.col("blogger_id").isNotNull() & F.col("content").isNotNull())
              .select("post_id", "blogger_id", "content"))
-    toks = spread(posts).select("post_id", "blogger_id",
+    toks = posts.select("post_id", "blogger_id",
                                 F.explode_outer(word_tokens(F.col("content"))).alias("token"))
     stops = broadcast_if_small(blog.stop_words.select(F.col("word").alias("_stop")))
     marked = toks.join(stops, toks["token"] == stops["_stop"], "left")

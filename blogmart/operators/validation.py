@@ -4,7 +4,7 @@ A rule set maps rule names to boolean column expressions that are true when a
 row breaks the rule.  Each row gets the array of rules it breaks; rows with
 none are clean.  ``write_validated`` writes clean and failing rows in a
 single job, as the two partitions ``status=clean`` and ``status=quarantine``
-of one folder, so the input is read once however large it is.
+of one new folder, so the input is read once however large it is.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ def with_broken_rules(df: DataFrame, rules: dict[str, Column], out: str = "rules
 
 def write_validated(annotated: DataFrame, path: str, rules_col: str = "rules") -> None:
     status = F.when(F.size(rules_col) == 0, F.lit(CLEAN)).otherwise(F.lit(QUARANTINE))
-    annotated.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(path)
+    annotated.withColumn("status", status).write.partitionBy("status").parquet(path)
 
 
 def read_clean(spark: SparkSession, path: str, rules_col: str = "rules") -> DataFrame:

@@ -1,7 +1,8 @@
 """The daily warehouse refresh, as one Spark application.
 
-1. Stage the five star tables, each written over its previous staged folder
-   (only those five folders are replaced).
+1. Stage the five star tables; each becomes the current snapshot of its own
+   staging folder, replacing the previous run's (nothing else under the
+   staging root is touched and nothing is deleted).
 2. After each transform (authors, posts, comments) append an audit row to
    ``script_log``: the transform's name and how many input files it read.
 3. Check keys and widths of the staged tables and report the violations;
@@ -69,7 +70,8 @@ def staged_tables(spark: SparkSession, staging_root: str) -> dict[str, DataFrame
 
 def load_all(spark: SparkSession, staging_root: str, database: str, mode: str) -> None:
     for name in STAR_TABLES:
-        warehouse.bulk_load(spark, staged_path(staging_root, name), f"`{database}`.`{name}`", mode)
+        warehouse.bulk_load(spark, staged_path(spark, staging_root, name),
+                            f"`{database}`.`{name}`", mode)
 
 
 def table_counts(spark: SparkSession, database: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blogmart.operators import sentiment
+from blogmart.operators.merge import SnapshotTable
 from blogmart.operators.sizing import broadcast_if_small, spread_scan
 from blogmart.session import new_run_folder
 from blogmart.sources import files, tables
@@ -147,20 +148,32 @@ def build_star_table(spark: SparkSession, exports: Exports, name: str,
     raise ValueError(f"unknown star table {name!r}")
 
 
-def staged_path(staging_root: str, name: str) -> str:
-    return f"{staging_root.rstrip('/')}/{name}"
+def staging_table(spark: SparkSession, staging_root: str, name: str) -> SnapshotTable:
+    """The staged table ``name``: snapshot folders under ``<staging_root>/<name>``."""
+    return SnapshotTable(spark, f"{staging_root.rstrip('/')}/{name}")
+
+
+def staged_path(spark: SparkSession, staging_root: str, name: str) -> str:
+    """Folder of the current staged snapshot of ``name``."""
+    path = staging_table(spark, staging_root, name).current_path()
+    if path is None:
+        raise FileNotFoundError(f"{name} has not been staged under {staging_root}")
+    return path
 
 
 def stage_star_table(spark: SparkSession, exports: Exports, staging_root: str, name: str,
                      model: sentiment.SentimentModel | None = None) -> str:
-    """Build one star table and write it over the previous run's staged folder."""
-    path = staged_path(staging_root, name)
-    files.stage_parquet(build_star_table(spark, exports, name, model), path)
-    return path
+    """Build one star table and make it the staged table, replacing the previous run's.
+
+    The new snapshot is written next to the old one and becomes current when
+    its commit record is appended; only this table's folder is touched.
+    """
+    return staging_table(spark, staging_root, name).write(
+        build_star_table(spark, exports, name, model))
 
 
 def read_staged(spark: SparkSession, staging_root: str, name: str) -> DataFrame:
-    return spark.read.parquet(staged_path(staging_root, name))
+    return spark.read.parquet(staged_path(spark, staging_root, name))
 
 
 # Jobs over a folder of exports: each stages one table in a fresh run folder

@@ -1,4 +1,4 @@
-"""File sources and sinks: headerless CSV exports and Parquet staging folders."""
+"""File sources and sinks: headerless CSV exports and write-once Parquet folders."""
 
 from __future__ import annotations
 
@@ -52,7 +52,3 @@ def write_new_parquet(df: DataFrame, path: str) -> None:
     """Write an unpartitioned Parquet folder; fail, writing nothing, if it exists."""
     df.write.mode("errorifexists").parquet(path)
 
-
-def stage_parquet(df: DataFrame, path: str) -> None:
-    """Write a staged table, replacing the previous run's folder at ``path`` only."""
-    df.write.mode("overwrite").parquet(path)

@@ -64,7 +64,7 @@ def author_rules(conflicting: Column) -> dict[str, Column]:
 
 
 def _validate(spark: SparkSession, annotated: DataFrame, keys: list[str]) -> DataFrame:
-    path = new_run_folder(spark, "validated")
+    path = new_run_folder(spark, "validated") + "/rows"
     validation.write_validated(annotated, path)
     return validation.rule_counts(validation.read_quarantine(spark, path), keys)
 

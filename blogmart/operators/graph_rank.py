@@ -33,6 +33,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     spark = nodes.sparkSession
     shared_root(spark)
     nodes = nodes.select("id").distinct().checkpoint()
+    # The edge list feeds both the out-weights and the links: build it once.
+    edges = edges.select("src", "dst", "weight").checkpoint()
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(0.0).cast("double"))

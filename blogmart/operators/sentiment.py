@@ -16,7 +16,7 @@ The rules, applied to the lower-cased text:
    NULL text a NULL score.  Labels: POSITIVE at >= 0.05, NEGATIVE at <= -0.05,
    NEUTRAL otherwise (NaN included), NULL for a NULL score.
 
-Plan.  The lexicon and modifier lists are reference lists of fixed size.  When
+Plan.  The lexicon and modifier lists are word lists of fixed size.  When
 the lexicon is proven small (a bounded read of at most ``embed_limit`` rows) it
 is embedded in the plan as a literal map, and scoring becomes one projection of
 higher-order array functions over each row: no shuffle, no Python worker, and

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows up to which a reference list may be shipped whole to every task.
+# Rows up to which a word list may be shipped whole to every task.
 BROADCAST_ROW_LIMIT = 200_000
 
 

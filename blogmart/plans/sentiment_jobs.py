@@ -369,7 +369,7 @@ def custom_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every comment text with a Python scorer built once per task.
 
     The scorer here is the plain-Python reading of the lexicon rules, built from
-    the reference lists on each executor; a second chained call labels it.
+    the word lists on each executor; a second chained call labels it.
     """
     from blogmart.functions.plain_sentiment import LexiconScorer, label
     blog = Blog(spark, data_dir)

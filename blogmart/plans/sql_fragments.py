@@ -1,4 +1,4 @@
-"""DuckDB fragments used to write the reference SQL of the jobs.
+"""DuckDB fragments used to write the independent SQL of the jobs.
 
 Each job module keeps a top-level ``*_SQL`` constant: an independent statement
 of what the job returns, written in plain SQL over the exports registered as

@@ -102,7 +102,7 @@ def comment_review_table(comments: DataFrame, authors: DataFrame,
 
 @dataclass
 class Exports:
-    """Where the raw exports and reference lists live, and their format."""
+    """Where the raw exports and word lists live, and their format."""
     authors: str
     posts: str
     comments: str

@@ -1,4 +1,4 @@
-"""Explicit schemas of the blog exports and reference lists, and their readers.
+"""Explicit schemas of the blog exports and word lists, and their readers.
 
 Every reader passes its schema, so no job spends a pass discovering types, and
 Parquet column pruning and filter pushdown apply from the first operator on.
@@ -80,7 +80,7 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one export or reference list with its declared schema."""
+    """Read one export or word list with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 

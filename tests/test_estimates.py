@@ -8,7 +8,7 @@ import pytest
 from blogmart.plans import estimates, influence, sentiment_jobs, text_jobs
 from blogmart.plans import sql_fragments as q
 from blogmart.plans.insights import COMMENT_DELAYS_SQL
-from oracle import duckdb_rows
+from duckdb_check import duckdb_rows
 
 
 @pytest.fixture(scope="module")

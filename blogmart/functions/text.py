@@ -43,9 +43,18 @@ def sentiment_tokens(text: Column) -> Column:
 
 
 def sentiment_tokens_of_pieces(raw: Column) -> Column:
-    """``sentiment_tokens`` for an already split array of pieces."""
-    cores = F.transform(raw, lambda t: F.btrim(t, F.lit(ASCII_PUNCTUATION)))
-    return F.zip_with(raw, cores, lambda t, c: F.when(F.length(c) < 2, t).otherwise(c))
+    """``sentiment_tokens`` for an already split array of pieces (one pass)."""
+    def strip(t: Column) -> Column:
+        core = F.btrim(t, F.lit(ASCII_PUNCTUATION))
+        return F.when(F.length(core) < 2, t).otherwise(core)
+    return F.transform(raw, strip)
+
+
+def raw_pieces(lowered: Column) -> Column:
+    """Split an already lower-cased text on white space, keeping the empty piece a
+    leading or trailing space leaves.  Empty pieces carry no valence and no
+    role and only ever sit at the ends, so scoring may skip removing them."""
+    return F.split(lowered, r"\s+")
 
 
 def commenter(author: Column) -> Column:

@@ -33,7 +33,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blogmart.functions.text import pieces, sentiment_tokens, sentiment_tokens_of_pieces
+from blogmart.functions.text import raw_pieces, sentiment_tokens, sentiment_tokens_of_pieces
 from blogmart.operators.sizing import bounded_rows, broadcast_if_small
 
 # Modifier roles understood by the rules.
@@ -157,7 +157,7 @@ def _score_steps(df: DataFrame, text: Column, model: SentimentModel, score_col:
     lex = _literal_map(model.lexicon_map, "double")
     role_map = _literal_map(model.roles, "string")
     staged = df.withColumn("_sent_text", F.lower(text))
-    staged = staged.withColumn("_sent_pieces", pieces(F.col("_sent_text")))
+    staged = staged.withColumn("_sent_pieces", raw_pieces(F.col("_sent_text")))
     staged = staged.withColumn("_sent_tokens", sentiment_tokens_of_pieces(F.col("_sent_pieces")))
     staged = staged.withColumn("_sent_lex", _hits_map(F.col("_sent_tokens"),
                                                       _literal_keys(model.lexicon_map), lex))

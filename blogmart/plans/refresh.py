@@ -138,3 +138,4 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Over-wide values, in UTF-8 bytes, in the five staged tables."""
     return checks.column_violations(_staged_checks(spark, data_dir))
+

@@ -235,3 +235,48 @@ def staging_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
             stage_star_table(spark, exports, root, name, model)
     counts = [(name, read_staged(spark, root, name).count()) for name in STAR_TABLES]
     return spark.createDataFrame(counts, "table_name string, n_rows bigint")
+
+
+def reviewable_comments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comment rows that can be reviewed: both author and text present."""
+    comments = Exports.in_folder(data_dir).read(spark, "blog_comments")
+    return comments_table(reviewable_comments(comments))
+
+
+def review_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The review rows before labelling: author name from the author record,
+    everything else from the comment, text lower-cased."""
+    exports = Exports.in_folder(data_dir)
+    pairs = match_comment_authors(reviewable_comments(exports.read(spark, "blog_comments")),
+                                  exports.read(spark, "blog_authors"))
+    return pairs.select(F.col("_author_name").alias("author"),
+                        F.col("_author_id").cast("string").alias("author_id"),
+                        F.col("post_id").cast("string").alias("post_id"),
+                        F.col("comment_id").cast("string").alias("comment_id"), "date",
+                        F.lower(F.col("content")).alias("content"))
+
+
+def lowercase_content(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every comment row's text in Unicode lower case, as scored and stored."""
+    comments = Exports.in_folder(data_dir).read(spark, "blog_comments")
+    return comments.select(F.col("comment_id").cast("string").alias("comment_id"),
+                           F.lower(F.col("content")).alias("content"))
+
+
+REVIEWABLE_COMMENTS_SQL = """
+SELECT CAST(comment_id AS VARCHAR) AS comment_id, CAST(post_id AS VARCHAR) AS post_id, content,
+       author, date, vote
+FROM blog_comments WHERE author IS NOT NULL AND content IS NOT NULL
+"""
+
+REVIEW_STAGING_SQL = """
+SELECT a.author AS author, CAST(a.author_id AS VARCHAR) AS author_id,
+       CAST(c.post_id AS VARCHAR) AS post_id, CAST(c.comment_id AS VARCHAR) AS comment_id,
+       c.date, lower(c.content) AS content
+FROM blog_comments c JOIN blog_authors a ON CAST(a.author_id AS VARCHAR) = c.author
+WHERE c.author IS NOT NULL AND c.content IS NOT NULL
+"""
+
+LOWERCASE_CONTENT_SQL = """
+SELECT CAST(comment_id AS VARCHAR) AS comment_id, lower(content) AS content FROM blog_comments
+"""

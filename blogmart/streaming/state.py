@@ -57,7 +57,21 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], carry: Sequence[str])
     names = [f.name for f in out_schema]
 
     def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState):
-        pdf = pd.concat(list(batches), ignore_index=True)
+        frames = list(batches)
+        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        if len(pdf) == 1:
+            # Most keys bring one row per batch: build the output row directly.
+            row, first = pdf.iloc[0], not state.exists
+            out = {k: [key[i]] for i, k in enumerate(keys)}
+            out.update({"_ingest_day": [row["_ingest_day"]], "_day_rows": [1],
+                        "_day_max_event_us": [row["_event_us"]],
+                        "_day_max_ingested_us": [row["_ingested_us"]], "is_first": [first]})
+            for c in carry:
+                out[c] = [row[c] if first else None]
+            if first:
+                state.update((True,))
+            yield pd.DataFrame(out, columns=names)
+            return
         days = pdf.groupby("_ingest_day", sort=True).agg(
             _day_rows=("_ingest_day", "size"), _day_max_event_us=("_event_us", "max"),
             _day_max_ingested_us=("_ingested_us", "max")).reset_index()

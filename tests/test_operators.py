@@ -167,3 +167,23 @@ def test_h_index_against_brute_force(spark):
 def test_plain_tokens_keep_emoticons():
     assert plain_sentiment.tokens("Good, :) a, (great)!") == ["good", ":)", "a,", "great"]
     assert math.isclose(plain_sentiment.score("good", LEXICON, ROLES), 0.4588)
+
+
+def test_custom_scorer_matches_native_and_chains(spark, model):
+    import contextlib
+    import io
+
+    from blogmart.operators.custom_scorer import apply_scorer
+    texts = [t for t, _, _ in WORKED] + [None, "not good at all!!"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    scored = apply_scorer(df, "t", lambda: plain_sentiment.LexiconScorer(LEXICON, ROLES),
+                          "double", "py_score")
+    labelled = apply_scorer(scored, "py_score", lambda: plain_sentiment.label, "string", "py_label")
+    native = sentiment.with_sentiment(labelled, "t", model)
+    for r in native.collect():
+        assert r["py_score"] == (None if r["score"] is None else pytest.approx(r["score"]))
+        assert r["py_label"] == r["label"]
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        labelled.explain()
+    assert "ArrowEvalPython" in buf.getvalue() and "BatchEvalPython" not in buf.getvalue()

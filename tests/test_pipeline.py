@@ -130,3 +130,30 @@ def test_csv_rfc4180(spark, scratch):
         f.write('6,"say ""hi"", ok",x\n10,"two\nlines",x\n')
     rows = [tuple(r) for r in files.read_headerless_csv(spark, path, 3, rfc4180=True).collect()]
     assert rows == [("6", 'say "hi", ok', "x"), ("10", "two\nlines", "x")]
+
+
+def test_failed_transform_leaves_loaded_tables(spark, exports, scratch):
+    staging = os.path.join(scratch, "staging")
+    db, loc = "blogmart_test_failure", os.path.join(scratch, "wh")
+    before = dict(refresh.refresh_warehouse(spark, exports, staging, db,
+                                            database_location=loc).counts.collect())
+    broken = star.Exports(exports.authors, exports.posts, os.path.join(scratch, "missing"),
+                          exports.lexicon, exports.modifiers)
+    with pytest.raises(Exception):
+        refresh.refresh_warehouse(spark, broken, staging, db, database_location=loc)
+    assert dict(refresh.table_counts(spark, db).collect()) == before
+
+
+def test_star_tables_from_csv_exports(spark, exports, scratch):
+    csv_root = os.path.join(scratch, "csv")
+    for table in ("blog_authors", "blog_posts", "blog_comments"):
+        cols = files.CSV_FIELDS[table]
+        exports.read(spark, table).select(*[F.col(c).cast("string") for c in cols]).write \
+            .option("escape", '"').option("ignoreLeadingWhiteSpace", False) \
+            .option("ignoreTrailingWhiteSpace", False).csv(os.path.join(csv_root, f"{table}.csv"))
+    csv_exports = star.Exports.in_folder(csv_root, fmt="csv_rfc4180")
+    csv_exports.lexicon, csv_exports.modifiers = exports.lexicon, exports.modifiers
+    for name in star.STAR_TABLES:
+        from_csv = sorted(tuple(r) for r in star.build_star_table(spark, csv_exports, name).collect())
+        from_parquet = sorted(tuple(r) for r in star.build_star_table(spark, exports, name).collect())
+        assert from_csv == from_parquet, name

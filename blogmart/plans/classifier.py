@@ -7,8 +7,10 @@ rest of the labelled current comments train the model.
 
 Model.  A Spark ML pipeline over the comment's own text: white-space tokens,
 hashed term counts, and the lexicon score of the text split into its positive
-and negative parts (weighted, so the rules weigh as much as a few dozen
-words), fed to multinomial Naive Bayes.  Training is a single aggregation of
+and negative parts, weighted against the word counts, fed to multinomial
+Naive Bayes.  The weight is chosen by cross-validation on the training
+comments alone (the held-out comments are never looked at) and is a stage of
+the saved pipeline.  Training is a single aggregation of
 counts per label, whatever the data size, instead of one distributed pass per
 optimiser step; hashing keeps the feature space a fixed size, so nothing about
 the vocabulary is gathered on the driver.  The fitted pipeline is saved under
@@ -19,8 +21,8 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import (HashingTF, IndexToString, RegexTokenizer, StringIndexer,
-                                VectorAssembler)
+from pyspark.ml.feature import (HashingTF, IndexToString, RegexTokenizer, SQLTransformer,
+                                StringIndexer, StringIndexerModel, VectorAssembler)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +33,8 @@ from blogmart.session import new_run_folder
 
 HOLDOUT_MODULUS = 5
 LABELS = ("POSITIVE", "NEGATIVE", "NEUTRAL")
-LEXICON_WEIGHT = 50.0
+WEIGHT_GRID = (1.0, 10.0, 50.0)
+CV_FOLDS = 2
 NUM_FEATURES = 1 << 16
 SMOOTHING = 0.5
 
@@ -45,34 +48,55 @@ def labelled_comments(blog: Blog) -> DataFrame:
     cur = blog.current_comments("content").where(F.col("content").isNotNull()).select(
         "comment_id", "content")
     scored = sentiment.with_sentiment(cur, "content", blog.model, "lexicon_score", "lexicon_label")
-    scored = (scored.withColumn("lexicon_pos", F.greatest("lexicon_score", F.lit(0.0)) * LEXICON_WEIGHT)
-              .withColumn("lexicon_neg", F.greatest(-F.col("lexicon_score"), F.lit(0.0)) * LEXICON_WEIGHT))
+    scored = (scored.withColumn("lexicon_pos", F.greatest("lexicon_score", F.lit(0.0)))
+              .withColumn("lexicon_neg", F.greatest(-F.col("lexicon_score"), F.lit(0.0))))
     return scored.join(human_labels(blog.labels), "comment_id", "left")
 
 
-def build_pipeline(num_features: int = NUM_FEATURES, smoothing: float = SMOOTHING) -> Pipeline:
+def build_pipeline(weight: float, num_features: int = NUM_FEATURES,
+                   smoothing: float = SMOOTHING) -> Pipeline:
+    weigh = SQLTransformer(statement=(
+        f"SELECT *, lexicon_pos * {float(weight)} AS lexicon_pos_w, "
+        f"lexicon_neg * {float(weight)} AS lexicon_neg_w FROM __THIS__"))
     tokens = RegexTokenizer(inputCol="content", outputCol="tokens", pattern=r"\s+",
                             toLowercase=True)
     tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features)
-    features = VectorAssembler(inputCols=["tf", "lexicon_pos", "lexicon_neg"],
+    features = VectorAssembler(inputCols=["tf", "lexicon_pos_w", "lexicon_neg_w"],
                                outputCol="features")
     index = StringIndexer(inputCol="human_label", outputCol="label_index",
                           stringOrderType="alphabetAsc", handleInvalid="skip")
     nb = NaiveBayes(featuresCol="features", labelCol="label_index", modelType="multinomial",
                     smoothing=smoothing)
-    return Pipeline(stages=[tokens, tf, features, index, nb])
+    return Pipeline(stages=[weigh, tokens, tf, features, index, nb])
+
+
+def choose_weight(train: DataFrame, grid=WEIGHT_GRID, folds: int = CV_FOLDS) -> float:
+    """The lexicon weight with the best mean accuracy over folds of the training set."""
+    fold = F.pmod(F.xxhash64("comment_id"), F.lit(folds))
+    best, best_acc = grid[0], -1.0
+    for weight in grid:
+        accs = []
+        for k in range(folds):
+            model = build_pipeline(weight).fit(train.where(fold != k))
+            pred = model.transform(train.where(fold == k))
+            accs.append(pred.agg(F.avg((F.col("prediction") == F.col("label_index"))
+                                       .cast("double"))).collect()[0][0] or 0.0)
+        acc = sum(accs) / len(accs)
+        if acc > best_acc:
+            best, best_acc = weight, acc
+    return best
 
 
 def fit(labelled: DataFrame, model_path: str) -> PipelineModel:
     train = labelled.where(F.col("human_label").isNotNull() & ~is_holdout(F.col("comment_id")))
-    model = build_pipeline().fit(train)
+    model = build_pipeline(choose_weight(train)).fit(train)
     model.save(model_path)
     return model
 
 
 def predict(model: PipelineModel, comments: DataFrame) -> DataFrame:
     """Add ``predicted_label`` to every row (the human label is not needed)."""
-    labels = model.stages[3].labels
+    labels = next(st for st in model.stages if isinstance(st, StringIndexerModel)).labels
     rows = comments.withColumn("human_label", F.coalesce("human_label", F.lit(labels[0])))
     out = model.transform(rows)
     back = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels)

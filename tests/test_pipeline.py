@@ -157,3 +157,27 @@ def test_star_tables_from_csv_exports(spark, exports, scratch):
         from_csv = sorted(tuple(r) for r in star.build_star_table(spark, csv_exports, name).collect())
         from_parquet = sorted(tuple(r) for r in star.build_star_table(spark, exports, name).collect())
         assert from_csv == from_parquet, name
+
+
+def test_incremental_load_survives_a_stopped_run(spark, scratch):
+    import datetime as dt
+
+    from blogmart.operators.incremental import IncrementalLoad
+    utc = dt.timezone.utc
+    # Made-up deliveries over four days; comment 1 gets a new version on day 3.
+    rows = [(1, "a", dt.datetime(2023, 1, 1, 5, tzinfo=utc)),
+            (2, "b", dt.datetime(2023, 1, 1, 23, 59, tzinfo=utc)),
+            (3, "c", dt.datetime(2023, 1, 2, 0, 0, tzinfo=utc)),
+            (1, "a2", dt.datetime(2023, 1, 3, 12, tzinfo=utc)),
+            (4, "d", dt.datetime(2023, 1, 4, 1, tzinfo=utc))]
+    source = spark.createDataFrame(rows, "comment_id long, content string, ingested_at timestamp")
+    load = IncrementalLoad(spark, os.path.join(scratch, "inc"), "comment_id")
+    day = dt.timedelta(days=1)
+    first = dt.datetime(2023, 1, 2, tzinfo=utc)
+    load.backfill_daily(source, first, first + day)
+    load.write_delta(source.where(F.col("comment_id") == 1), first + 2 * day)
+    load.run(source, first + 2 * day)
+    load.backfill_daily(source, first + 3 * day, first + 3 * day)
+    got = sorted((r["comment_id"], r["content"]) for r in load.table(source.schema).collect())
+    assert got == [(1, "a2"), (2, "b"), (3, "c"), (4, "d")]
+    assert load.high_water_mark() == first + 3 * day

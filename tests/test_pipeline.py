@@ -181,3 +181,21 @@ def test_incremental_load_survives_a_stopped_run(spark, scratch):
     got = sorted((r["comment_id"], r["content"]) for r in load.table(source.schema).collect())
     assert got == [(1, "a2"), (2, "b"), (3, "c"), (4, "d")]
     assert load.high_water_mark() == first + 3 * day
+
+
+def test_snapshot_commit_log_and_idempotent_merge(spark, scratch):
+    from blogmart.operators import merge
+    root = os.path.join(scratch, "snap")
+    table = merge.SnapshotTable(spark, root)
+    assert table.current() is None
+    schema = "k long, v string, ingested_at timestamp"
+    base = spark.createDataFrame([(1, "a", None), (2, "b", None)], schema).withColumn(
+        "ingested_at", F.to_timestamp(F.lit("2023-01-01 00:00:00")))
+    merge.merge_into(table, base, "k")
+    # A folder written without its commit record, as a stopped write leaves it, is not read.
+    spark.createDataFrame([(9, "z", None)], schema).write.parquet(os.path.join(root, "v=000099-x"))
+    delivery = base.where(F.col("k") == 2).withColumn("v", F.lit("b2")).withColumn(
+        "ingested_at", F.to_timestamp(F.lit("2023-01-02 00:00:00")))
+    once = sorted(tuple(r)[:2] for r in merge.merge_into(table, delivery, "k").collect())
+    twice = sorted(tuple(r)[:2] for r in merge.merge_into(table, delivery, "k").collect())
+    assert once == twice == [(1, "a"), (2, "b2")]

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from blogmart.session import shared_root
+
 SUMMARY_SCHEMA = T.StructType([
     T.StructField("item", T.StringType()),
     T.StructField("count", T.LongType()),
@@ -61,10 +63,12 @@ def heavy_hitters(items: DataFrame, column: str, k: int) -> tuple[DataFrame, int
 
     Returns ``(estimates(item, est), n_items)``; ``est`` never exceeds the exact
     count and falls short of it by at most ``n_items / (k + 1)``.  The input is
-    read once: the per-task summaries (``k`` rows per task) are kept in memory
-    while the total is summed, then merged per item.
+    read once: the per-task summaries (``k`` rows per task) are checkpointed
+    into the shared folder, the total is summed from them, then they are
+    merged per item.
     """
-    summaries = summarize(items, column, k).persist()
+    shared_root(items.sparkSession)
+    summaries = summarize(items, column, k).checkpoint()
     n_items = summaries.agg(F.sum("n_seen")).collect()[0][0] or 0
     estimates = (summaries.where(F.col("item").isNotNull())
                  .groupBy("item").agg(F.sum("count").alias("est")))

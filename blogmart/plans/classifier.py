@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from blogmart.operators import sentiment
 from blogmart.plans.blog import Blog
 from blogmart.plans.sentiment_jobs import human_labels
-from blogmart.session import new_run_folder
+from blogmart.session import new_run_folder, shared_root
 
 HOLDOUT_MODULUS = 5
 LABELS = ("POSITIVE", "NEGATIVE", "NEUTRAL")
@@ -88,7 +88,11 @@ def choose_weight(train: DataFrame, grid=WEIGHT_GRID, folds: int = CV_FOLDS) ->
 
 
 def fit(labelled: DataFrame, model_path: str) -> PipelineModel:
-    train = labelled.where(F.col("human_label").isNotNull() & ~is_holdout(F.col("comment_id")))
+    """Fit on the labelled training comments (a small share of all comments),
+    checkpointed once because cross-validation reads them several times."""
+    shared_root(labelled.sparkSession)
+    train = labelled.where(F.col("human_label").isNotNull()
+                           & ~is_holdout(F.col("comment_id"))).checkpoint()
     model = build_pipeline(choose_weight(train)).fit(train)
     model.save(model_path)
     return model
@@ -104,7 +108,7 @@ def predict(model: PipelineModel, comments: DataFrame) -> DataFrame:
 
 
 def _train(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFrame]:
-    labelled = labelled_comments(Blog(spark, data_dir)).persist()
+    labelled = labelled_comments(Blog(spark, data_dir))
     model = fit(labelled, new_run_folder(spark, "model") + "/sentiment_classifier")
     return model, labelled
 

@@ -22,6 +22,7 @@ from blogmart.operators.quantiles import exact_medians
 from blogmart.operators.sizing import broadcast_if_small
 from blogmart.plans import sql_fragments as q
 from blogmart.plans.blog import Blog, ranked
+from blogmart.session import shared_root
 
 
 def top_bloggers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -376,9 +377,11 @@ def comment_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per blogger: fewest, median and most seconds from post to comment.
 
     The delays feed three aggregations (counts and extremes, then the two
-    histogram passes of the exact median), so they are computed once and kept.
+    histogram passes of the exact median), so they are computed once and
+    checkpointed into the shared folder (two numbers per comment).
     """
-    delays = _comment_delays(Blog(spark, data_dir)).persist()
+    shared_root(spark)
+    delays = _comment_delays(Blog(spark, data_dir)).checkpoint()
     basic = delays.groupBy("blogger_id").agg(
         F.count(F.lit(1)).alias("n_comments"), F.min("delay_s").alias("min_delay_s"),
         F.max("delay_s").alias("max_delay_s"))

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from blogmart.session import new_run_folder
 
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
@@ -16,11 +19,17 @@ def stored(frame: DataFrame, purpose: str, compression: str = "zstd") -> DataFra
     """Write a frame as Parquet below the cluster's shared folder and read it back.
 
     This cuts the lineage: later steps reread files that survive the loss of an
-    executor instead of recomputing the frame.
+    executor instead of recomputing the frame.  The write's own shuffle files are
+    removed as soon as it is done.
     """
     spark = frame.sparkSession
     path = f"{new_run_folder(spark, purpose)}/rows"
-    frame.write.option("compression", compression).parquet(path)
+    before = spark.conf.get(_CLEANUP, None)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        frame.write.option("compression", compression).parquet(path)
+    finally:
+        spark.conf.unset(_CLEANUP) if before is None else spark.conf.set(_CLEANUP, before)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -33,6 +33,8 @@ DIMENSIONS = 8
 NGRAMS = (3, 4, 5, 6)
 #: Words that are averaged together: about the length of an insult.
 WINDOW = 3
+#: Text that is cut into n-grams at a time.
+PIECE_BYTES = 1 << 18
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 #: A-Z become a-z; every other ASCII character but letters and digits is a word edge.
 _FOLDED = np.array([ord(chr(b).lower()) if b >= 128 or chr(b).isalnum() else 32 for b in range(256)],
@@ -142,14 +144,16 @@ class _Trainer:
 
 
 def _bag(part: Subwords, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams of words ``low`` to ``high`` and their shares of the average."""
+    """The n-grams of words ``low`` to ``high`` and their shares of the average, apart
+    from the arrays they were cut from."""
     ends = part.first_bucket[low:high + 1]
     counts = np.diff(ends)
-    return part.buckets[ends[0]:ends[-1]], np.repeat(1 / (counts * (high - low)), counts)
+    shares = np.repeat(1 / (counts * (high - low)), counts).astype(np.float32)
+    return part.buckets[ends[0]:ends[-1]].copy(), shares
 
 
 def _pieces(texts: list[bytes]) -> Iterator[tuple[int, int]]:
-    return chunks(np.cumsum([0] + [len(text) for text in texts]))
+    return chunks(np.cumsum([0] + [len(text) for text in texts]), PIECE_BYTES)
 
 
 def train_toxicity(sample: LabelledTexts, rounds: int = 4, spread: int = 8, seed: int = 7) -> ToxicityModel:
@@ -204,7 +208,7 @@ def toxicity_scorer(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out
     def scores(texts: pa.Array) -> pa.Array:
         data, offsets = utf8_texts(texts)
         found = np.empty(len(texts))
-        for row, stop in chunks(offsets):
+        for row, stop in chunks(offsets, PIECE_BYTES):
             part = [data[offsets[i]:offsets[i + 1]].tobytes() for i in range(row, stop)]
             found[row:stop] = shared.value.score(part)
         return pa.array(found)

@@ -104,14 +104,12 @@ class IncrementalLoad:
         self._commit([(c, delta) for c in cutoffs])
 
     def table(self, schema) -> DataFrame:
-        """The loaded table: latest version per key over committed deltas."""
+        """The loaded table: latest version per key over committed deltas.
+
+        A committed delta that is missing or lacks a column is an error.
+        """
         deltas = [r["delta"] for r in self.marks().select("delta").distinct().collect()]
-        frames = []
-        for d in deltas:
-            try:
-                frames.append(self.spark.read.parquet(d).select(*schema.fieldNames()))
-            except AnalysisException:
-                continue
+        frames = [self.spark.read.parquet(d).select(*schema.fieldNames()) for d in deltas]
         if not frames:
             return self.spark.createDataFrame([], schema)
         union = frames[0]

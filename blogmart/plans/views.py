@@ -32,24 +32,30 @@ def blog_views(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return frames
 
 
-# A caller statement over the views: the review staging rows of the daily run,
-# matched on the author id text.
-REVIEW_STAGING_STATEMENT = """
-SELECT a.author AS author, c.author AS author_id, c.post_id, c.comment_id, c.date,
-       lower(c.content) AS content
-FROM comments c JOIN author a ON a.author_id = c.author
-WHERE c.author IS NOT NULL AND c.content IS NOT NULL
+#: A caller's question to the views: do bloggers answer their readers?  Per blogger, the
+#: posts, the comments on them, and how many of these the blogger wrote.
+OWN_REPLIES_STATEMENT = """
+SELECT p.blogger_id, count(DISTINCT p.post_id) AS n_posts,
+       count(DISTINCT c.comment_id) AS n_comments,
+       count(DISTINCT CASE WHEN c.author = CAST(p.blogger_id AS STRING) THEN c.comment_id END)
+           AS n_own_comments
+FROM blog_posts p LEFT JOIN blog_comments c ON c.post_id = p.post_id
+WHERE p.blogger_id IS NOT NULL
+GROUP BY p.blogger_id
 """
 
 
 def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register raw and star views and run a caller-written statement over them."""
-    return run_sql(spark, blog_views(spark, data_dir), REVIEW_STAGING_STATEMENT)
+    return run_sql(spark, blog_views(spark, data_dir), OWN_REPLIES_STATEMENT)
 
 
 SQL_OVER_VIEWS_SQL = """
-SELECT a.author AS author, c.author AS author_id, CAST(c.post_id AS VARCHAR) AS post_id,
-       CAST(c.comment_id AS VARCHAR) AS comment_id, c.date, lower(c.content) AS content
-FROM blog_comments c JOIN blog_authors a ON CAST(a.author_id AS VARCHAR) = c.author
-WHERE c.author IS NOT NULL AND c.content IS NOT NULL
+WITH posts AS (SELECT DISTINCT post_id, blogger_id FROM blog_posts WHERE blogger_id IS NOT NULL),
+     counts AS (SELECT blogger_id, count(DISTINCT post_id) AS n_posts FROM posts GROUP BY 1),
+     received AS (SELECT DISTINCT blogger_id, comment_id, author = blogger_id::VARCHAR AS own
+                  FROM posts JOIN blog_comments USING (post_id))
+SELECT blogger_id, n_posts, count(DISTINCT comment_id) AS n_comments,
+       count(DISTINCT comment_id) FILTER (WHERE own) AS n_own_comments
+FROM counts LEFT JOIN received USING (blogger_id) GROUP BY blogger_id, n_posts
 """

@@ -8,7 +8,7 @@ that combines map-side:
 1. Count values per (group, coarse bucket), ``bucket = floor(v / width)``.  A
    running sum over a group's buckets (a few thousand rows at most) locates
    the bucket holding each wanted rank.
-2. Keep only rows in those buckets (a broadcast join to a table of one or two
+2. Keep only rows in those buckets (a join to a table of one or two
    rows per group), count them per distinct value, and a running sum over
    those counts yields the value at each wanted rank.
 
@@ -21,7 +21,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blogmart.operators.sizing import broadcast_if_small
 
 
 def order_statistics(df: DataFrame, group_col: str, value_col: str,
@@ -37,11 +36,10 @@ def order_statistics(df: DataFrame, group_col: str, value_col: str,
         F.count(F.lit(1)).alias("_hc"))
     w = Window.partitionBy("_hg").orderBy("_hb").rowsBetween(Window.unboundedPreceding, 0)
     hist = hist.withColumn("_hcum", F.sum("_hc").over(w))
-    located = (ranks.join(hist, F.col("_rg").eqNullSafe(F.col("_hg")))
+    targets = (ranks.join(hist, F.col("_rg").eqNullSafe(F.col("_hg")))
                .where((F.col("_hcum") - F.col("_hc") < F.col("_k")) & (F.col("_k") <= F.col("_hcum")))
                .select(F.col("_rg").alias("_tg"), F.col("_k").alias("_tk"),
                        F.col("_hb").alias("_tb"), (F.col("_hcum") - F.col("_hc")).alias("_before")))
-    targets = broadcast_if_small(located)
     inside = vals.join(targets, F.col("_vg").eqNullSafe(F.col("_tg")) & (F.col("_vb") == F.col("_tb")))
     fine = inside.groupBy("_tg", "_tk", "_before", "_v").agg(F.count(F.lit(1)).alias("_fc"))
     w2 = Window.partitionBy("_tg", "_tk").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)

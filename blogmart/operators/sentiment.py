@@ -16,25 +16,22 @@ The rules, applied to the lower-cased text:
    NULL text a NULL score.  Labels: POSITIVE at >= 0.05, NEGATIVE at <= -0.05,
    NEUTRAL otherwise (NaN included), NULL for a NULL score.
 
-Plan.  The lexicon and modifier lists are word lists of fixed size.  When
-the lexicon is proven small (a bounded read of at most ``embed_limit`` rows) it
-is embedded in the plan as a literal map, and scoring becomes one projection of
-higher-order array functions over each row: no shuffle, no Python worker, and
-the work grows only with the text.  A larger lexicon takes the join plan:
-distinct texts keyed by hash, tokens exploded with their positions, a join to
-the lexicon (broadcast only when its size is proven), partial sums per text,
-and a join back.
+Plan.  The lexicon and the modifier list are reference lists: they are read once
+and travel with the plan as one constant, an array of small maps that a token's
+hash picks from.  Looking a token up costs the same however long the lists are,
+and scoring is one projection of native array functions over each row: no
+shuffle, no Python worker, and the work grows only with the text.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blogmart.functions.text import raw_pieces, sentiment_tokens, sentiment_tokens_of_pieces
-from blogmart.operators.sizing import bounded_rows, broadcast_if_small
+from blogmart.functions.text import raw_pieces, sentiment_tokens_of_pieces
 
 # Modifier roles understood by the rules.
 BOOSTER, DAMPENER, NEGATOR, CONTRAST = "booster", "dampener", "negator", "contrast"
@@ -58,40 +55,37 @@ class SentimentRules:
     negative_at: float = -0.05
 
 
-@dataclass
+@dataclass(frozen=True)
 class SentimentModel:
-    """Lexicon and modifiers, either embedded as maps or kept as a table."""
+    """The word lists, and the same lists as a column for lookups inside a plan."""
+    lexicon: dict[str, float]
     roles: dict[str, str]
-    lexicon_map: dict[str, float] | None = None
-    lexicon_df: DataFrame | None = None
+    words: Column
+    n_buckets: int
     rules: SentimentRules = field(default_factory=SentimentRules)
 
-    @property
-    def embedded(self) -> bool:
-        return self.lexicon_map is not None
+    def word(self, token: Column) -> Column:
+        """``struct(valence, role)`` of a token, NULL for a token in neither list."""
+        bucket = F.get(self.words, F.pmod(F.hash(token), F.lit(self.n_buckets)))
+        return F.try_element_at(bucket, token)
 
 
-def load_model(lexicon: DataFrame, modifiers: DataFrame, rules: SentimentRules | None = None,
-               embed_limit: int = 50_000, modifier_limit: int = 10_000) -> SentimentModel:
+def load_model(lexicon: DataFrame, modifiers: DataFrame,
+               rules: SentimentRules | None = None) -> SentimentModel:
     """Prepare a scorer from ``(token, valence)`` and ``(token, role)`` tables."""
-    rules = rules or SentimentRules()
-    mod_rows = bounded_rows(modifiers.select("token", "role"), modifier_limit)
-    if mod_rows is None:
-        raise ValueError(f"the modifier list has more than {modifier_limit} entries")
-    roles = {r["token"]: r["role"] for r in mod_rows}
-    lex_rows = bounded_rows(lexicon.select("token", "valence"), embed_limit)
-    if lex_rows is not None:
-        return SentimentModel(roles=roles, lexicon_map={r["token"]: r["valence"] for r in lex_rows},
-                              rules=rules)
-    return SentimentModel(roles=roles, lexicon_df=lexicon.select("token", "valence"), rules=rules)
-
-
-def _literal_map(d: dict, value_type: str) -> Column:
-    if not d:
-        return F.create_map().cast(f"map<string,{value_type}>")
-    keys = sorted(d)
-    return F.map_from_arrays(F.array(*[F.lit(k) for k in keys]),
-                             F.array(*[F.lit(d[k]).cast(value_type) for k in keys]))
+    valences = lexicon.select("token", "valence", F.hash("token").alias("hash")).collect()
+    roles = modifiers.select("token", "role", F.hash("token").alias("hash")).collect()
+    n_buckets = max(1, len(valences) + len(roles))
+    buckets: list[dict] = [{} for _ in range(n_buckets)]
+    for row in valences:
+        buckets[row["hash"] % n_buckets][row["token"]] = {"valence": row["valence"]}
+    for row in roles:
+        buckets[row["hash"] % n_buckets].setdefault(row["token"], {})["role"] = row["role"]
+    words = F.from_json(F.lit(json.dumps(buckets)),
+                        "array<map<string, struct<valence: double, role: string>>>")
+    return SentimentModel({r["token"]: r["valence"] for r in valences},
+                          {r["token"]: r["role"] for r in roles}, words, n_buckets,
+                          rules or SentimentRules())
 
 
 def _count_char(text: Column, ch: str) -> Column:
@@ -127,58 +121,31 @@ def _emphasised_score(text: Column, total: Column, rules: SentimentRules) -> Col
     return F.when(text.isNotNull(), F.round(s / F.sqrt(s * s + rules.normaliser), 4))
 
 
-def _roles_of(tokens: Column, roles: Column) -> Column:
-    return F.transform(tokens, lambda t: F.try_element_at(roles, t))
-
-
-def _literal_keys(d: dict) -> Column:
-    return F.array(*[F.lit(k) for k in sorted(d)]).cast("array<string>")
-
-
-def _hits_map(tokens: Column, keys: Column, full_map: Column) -> Column:
-    """The entries of ``full_map`` whose keys occur in ``tokens``.
-
-    ``array_intersect`` runs on a hash set, so this costs one pass over the
-    tokens; later per-token lookups then scan only the few entries a text hits
-    instead of the whole list.
-    """
-    hits = F.array_intersect(tokens, keys)
-    return F.map_from_arrays(hits, F.transform(hits, lambda k: F.element_at(full_map, k)))
-
-
 def _score_steps(df: DataFrame, text: Column, model: SentimentModel, score_col: str) -> DataFrame:
     """Add ``score_col`` in staged projections.
 
-    Tokens, their roles and the lexicon entries a text hits are materialised as
-    columns before the per-token pass, so the look-back reads them instead of
-    re-tokenising the text or scanning the whole lexicon per token.
+    Tokens and what the lists say about them are materialised as columns before
+    the per-token pass, so looking back reads them instead of splitting the text
+    or searching the lists again.
     """
     rules = model.rules
-    lex = _literal_map(model.lexicon_map, "double")
-    role_map = _literal_map(model.roles, "string")
     staged = df.withColumn("_sent_text", F.lower(text))
-    staged = staged.withColumn("_sent_pieces", raw_pieces(F.col("_sent_text")))
-    staged = staged.withColumn("_sent_tokens", sentiment_tokens_of_pieces(F.col("_sent_pieces")))
-    staged = staged.withColumn("_sent_lex", _hits_map(F.col("_sent_tokens"),
-                                                      _literal_keys(model.lexicon_map), lex))
-    staged = staged.withColumn("_sent_role_hits", _hits_map(F.col("_sent_tokens"),
-                                                            _literal_keys(model.roles), role_map))
-    staged = staged.withColumn("_sent_roles", F.when(
-        F.size("_sent_lex") > 0, _roles_of(F.col("_sent_tokens"), F.col("_sent_role_hits"))))
+    staged = staged.withColumn("_sent_tokens",
+                               sentiment_tokens_of_pieces(raw_pieces(F.col("_sent_text"))))
+    staged = staged.withColumn("_sent_words", F.transform("_sent_tokens", model.word))
+    staged = staged.withColumn("_sent_roles", F.transform("_sent_words", lambda w: w["role"]))
     staged = staged.withColumn("_sent_contrast", F.array_position("_sent_roles", CONTRAST) - 1)
 
-    def contribution(t: Column, i: Column) -> Column:
-        valence = F.try_element_at(F.col("_sent_lex"), t)
-        return F.when(valence.isNotNull(), _token_contribution(
-            valence, i, F.col("_sent_roles"), F.col("_sent_contrast"), rules)).otherwise(F.lit(0.0))
-    total = F.when(F.size("_sent_lex") > 0, F.aggregate(
-        F.transform("_sent_tokens", contribution), F.lit(0.0), lambda acc, x: acc + x)
-    ).otherwise(F.lit(0.0))
+    def contribution(word: Column, i: Column) -> Column:
+        return F.when(word["valence"].isNotNull(), _token_contribution(
+            word["valence"], i, F.col("_sent_roles"), F.col("_sent_contrast"), rules)).otherwise(
+            F.lit(0.0))
+    total = F.aggregate(F.transform("_sent_words", contribution), F.lit(0.0), lambda acc, x: acc + x)
     staged = staged.withColumn("_sent_total", total)
     staged = staged.withColumn(score_col, _emphasised_score(F.col("_sent_text"),
                                                             F.col("_sent_total"), rules))
-    return staged.drop("_sent_text", "_sent_pieces", "_sent_tokens", "_sent_lex",
-                       "_sent_role_hits", "_sent_roles", "_sent_contrast", "_sent_total")
+    return staged.drop("_sent_text", "_sent_tokens", "_sent_words", "_sent_roles",
+                       "_sent_contrast", "_sent_total")
 
 
 def label_column(score: Column, rules: SentimentRules | None = None) -> Column:
@@ -194,32 +161,5 @@ def label_column(score: Column, rules: SentimentRules | None = None) -> Column:
 def with_sentiment(df: DataFrame, text_col: str, model: SentimentModel,
                    score_col: str = "score", label_col: str = "label") -> DataFrame:
     """Add score and label columns for ``text_col`` to every row of ``df``."""
-    if model.embedded:
-        scored = _score_steps(df, F.col(text_col), model, score_col)
-        return scored.withColumn(label_col, label_column(F.col(score_col), model.rules))
-    return _with_sentiment_by_join(df, text_col, model, score_col, label_col)
-
-
-def _with_sentiment_by_join(df: DataFrame, text_col: str, model: SentimentModel,
-                            score_col: str, label_col: str) -> DataFrame:
-    rules = model.rules
-    role_map = _literal_map(model.roles, "string")
-    key = F.sha2(F.col(text_col), 256)
-    texts = (df.select(key.alias("_text_key"), F.lower(F.col(text_col)).alias("_text"))
-             .where(F.col("_text").isNotNull()).dropDuplicates(["_text_key"]))
-    tokens = sentiment_tokens(F.col("_text"))
-    with_roles = texts.select("_text_key", tokens.alias("_tokens")).select(
-        "_text_key", "_tokens", _roles_of(F.col("_tokens"), role_map).alias("_roles"))
-    exploded = with_roles.select(
-        "_text_key", "_roles",
-        (F.array_position("_roles", CONTRAST) - 1).alias("_contrast"),
-        F.posexplode("_tokens").alias("_pos", "token"))
-    lexicon = broadcast_if_small(model.lexicon_df)
-    matched = exploded.join(lexicon, "token")
-    sums = matched.groupBy("_text_key").agg(F.sum(_token_contribution(
-        F.col("valence"), F.col("_pos"), F.col("_roles"), F.col("_contrast"), rules)).alias("_s"))
-    scored = (texts.join(sums, "_text_key", "left")
-              .select("_text_key", _emphasised_score(F.col("_text"), F.coalesce("_s", F.lit(0.0)),
-                                                     rules).alias(score_col)))
-    out = df.withColumn("_text_key", key).join(scored, "_text_key", "left").drop("_text_key")
-    return out.withColumn(label_col, label_column(F.col(score_col), rules))
+    scored = _score_steps(df, F.col(text_col), model, score_col)
+    return scored.withColumn(label_col, label_column(F.col(score_col), model.rules))

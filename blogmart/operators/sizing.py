@@ -1,36 +1,8 @@
-"""Size checks that decide between broadcasting a side and shuffling it.
-
-A side is broadcast (or embedded in the plan) only after counting it against
-an explicit row bound; beyond the bound the caller takes a shuffle plan.
-"""
+"""Spreading scans of a few large row groups over the cluster's cores."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Rows up to which a word list may be shipped whole to every task.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def bounded_rows(df: DataFrame, limit: int) -> list | None:
-    """The rows of ``df`` if there are at most ``limit`` of them, else None.
-
-    Reads at most ``limit + 1`` rows, so an unexpectedly large input is never
-    pulled to the driver.
-    """
-    rows = df.limit(limit + 1).collect()
-    return rows if len(rows) <= limit else None
-
-
-def fits(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``limit`` rows (counts at most limit + 1)."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only for a side proven to hold at most ``limit`` rows."""
-    return F.broadcast(df) if fits(df, limit) else df
 
 
 def spread_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:

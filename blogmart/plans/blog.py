@@ -7,8 +7,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blogmart.functions import dates
-from blogmart.functions.text import commenter
 from blogmart.operators import sentiment
 from blogmart.operators.sizing import spread_scan
 from blogmart.operators.versions import current_comments, current_posts
@@ -72,20 +70,17 @@ class Blog:
         return current_posts(src)
 
     def scored_comments(self, *columns: str) -> DataFrame:
-        """Current comments with a text, with ``score`` and ``label``."""
-        base = self.current_comments(*dict.fromkeys(("content",) + columns))
-        base = base.where(F.col("content").isNotNull())
-        return sentiment.with_sentiment(base, "content", self.model)
+        """Current comments with a text, with ``score`` and ``label``, without the text.
 
+        Every delivered version is scored where it is read, so that choosing the
+        latest one shuffles a score and a label instead of the text.
+        """
+        return self.labelled_comments(*columns).where(F.col("score").isNotNull())
 
-def with_comment_time(df: DataFrame, text_col: str = "date") -> DataFrame:
-    """Add ``event_time`` (UTC instant) and ``wall_time`` (UTC wall clock)."""
-    return (df.withColumn("event_time", dates.blog_time(F.col(text_col)))
-            .withColumn("wall_time", dates.blog_wall_time(F.col(text_col))))
-
-
-def with_commenter(df: DataFrame) -> DataFrame:
-    return df.withColumn("commenter", commenter(F.col("author")))
+    def labelled_comments(self, *columns: str) -> DataFrame:
+        """As ``scored_comments``, with comments without a text (score and label NULL)."""
+        src = self.comments.select(*dict.fromkeys(("comment_id", "ingested_at", "content") + columns))
+        return current_comments(sentiment.with_sentiment(src, "content", self.model).drop("content"))
 
 
 def ranked(df: DataFrame, order: list, k: int, rank_col: str = "rank") -> DataFrame:

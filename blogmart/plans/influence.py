@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from blogmart.functions import dates
 from blogmart.operators.graph_rank import page_rank
-from blogmart.operators.sizing import broadcast_if_small
 from blogmart.plans import sql_fragments as q
 from blogmart.plans.blog import Blog
 
@@ -97,7 +96,7 @@ def meibx_recompute(spark: SparkSession, data_dir: str, gamma: float = GAMMA,
     ids = blog.authors.select(F.col("author_id").cast("string").alias("_id"),
                               F.col("author_id").alias("_linker")).distinct()
     comments = blog.current_comments("post_id", "author").select("post_id", "author")
-    links = (comments.join(broadcast_if_small(ids), comments["author"] == F.col("_id"))
+    links = (comments.join(ids, comments["author"] == F.col("_id"))
              .join(posts.select("post_id", "blogger_id"), "post_id")
              .where(F.col("_linker") != F.col("blogger_id"))
              .groupBy("post_id").agg(F.count_distinct("_linker").alias("_links")))
@@ -115,7 +114,7 @@ def influence_graph(blog: Blog) -> tuple[DataFrame, DataFrame]:
              .unionByName(posts.select(F.col("blogger_id").alias("id"))).distinct())
     node_text = nodes.select(F.col("id").cast("string").alias("_text"), F.col("id").alias("src"))
     comments = blog.current_comments("post_id", "author").select("post_id", "author")
-    edges = (comments.join(broadcast_if_small(node_text), comments["author"] == F.col("_text"))
+    edges = (comments.join(node_text, comments["author"] == F.col("_text"))
              .join(posts, "post_id")
              .where(F.col("src") != F.col("blogger_id"))
              .groupBy("src", F.col("blogger_id").alias("dst"))

@@ -8,7 +8,7 @@ Scale notes.  Comments are the large table and one post may hold a third of
 them, so per-post work uses aggregates that combine map-side (counts, sums,
 min/max of structs) and top-k per post uses a ranking window with a row
 limit, which Spark pre-filters per task before the shuffle.  Posts and author
-lists are joined to comments with a broadcast only after a row-count check.
+lists join comments by broadcast or shuffle as adaptive execution finds their size.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from blogmart.functions import dates, numbers
 from blogmart.functions.text import commenter, name_key, strip_white
 from blogmart.operators.quantiles import exact_medians
-from blogmart.operators.sizing import broadcast_if_small
 from blogmart.plans import sql_fragments as q
 from blogmart.plans.blog import Blog, ranked
 from blogmart.session import shared_root
@@ -171,7 +170,7 @@ def orphan_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current comments whose post is missing or unknown."""
     blog = Blog(spark, data_dir)
     cur = blog.current_comments("post_id").select("comment_id", "post_id")
-    known = broadcast_if_small(_post_ids(blog))
+    known = _post_ids(blog)
     joined = cur.join(known, cur["post_id"] == known["_known_post"], "left")
     reason = (F.when(F.col("post_id").isNull(), F.lit("null_post"))
               .when(F.col("_known_post").isNull(), F.lit("unknown_post")))
@@ -195,7 +194,7 @@ def unmatched_comment_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     names = blog.authors.select(F.lower(strip_white(F.col("author"))).alias("_name")).where(
         F.col("_name").isNotNull()).distinct()
     comments = blog.comments.select("author")
-    unmatched = comments.join(broadcast_if_small(ids), comments["author"] == F.col("_id"),
+    unmatched = comments.join(ids, comments["author"] == F.col("_id"),
                               "left_anti")
     groups = unmatched.groupBy(F.col("author").alias("author_text")).agg(
         F.count(F.lit(1)).alias("n_rows"))
@@ -204,9 +203,9 @@ def unmatched_comment_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     padded_value = F.when(digits & F.col("author_text").startswith("0"),
                           F.regexp_replace("author_text", "^0+(?=.)", ""))
     g = (groups.withColumn("_norm", norm).withColumn("_unpadded", padded_value)
-         .join(broadcast_if_small(ids.withColumnRenamed("_id", "_pid")),
+         .join(ids.withColumnRenamed("_id", "_pid"),
                F.col("_unpadded") == F.col("_pid"), "left")
-         .join(broadcast_if_small(names), F.lower(strip_white(F.col("author_text"))) == F.col(
+         .join(names, F.lower(strip_white(F.col("author_text"))) == F.col(
              "_name"), "left"))
     category = (F.when(F.col("author_text").isNull(), F.lit("null"))
                 .when(F.col("_norm").isin("anonymous", "guest"), F.lit("anonymous"))
@@ -245,7 +244,7 @@ def posts_without_blogger(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = blog.current_posts("blogger_id", "blogger_name").select(
         "post_id", "blogger_id", "blogger_name")
     ids = blog.authors.select(F.col("author_id").alias("_aid")).distinct()
-    joined = posts.join(broadcast_if_small(ids), F.col("blogger_id") == F.col("_aid"), "left")
+    joined = posts.join(ids, F.col("blogger_id") == F.col("_aid"), "left")
     reason = (F.when(F.col("blogger_id").isNull(), F.lit("null_blogger"))
               .when(F.col("_aid").isNull(), F.lit("unknown_blogger")))
     return joined.select("post_id", "blogger_id", "blogger_name", reason.alias("reason")).where(
@@ -271,9 +270,9 @@ def blogger_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
                                 name_key(F.col("author")).alias("_name"))
     known_ids = names.select("blogger_id").distinct()
     matched = names.where(F.col("_name").isNotNull()).distinct()
-    candidates = posts.join(broadcast_if_small(known_ids), "blogger_id", "left_semi")
+    candidates = posts.join(known_ids, "blogger_id", "left_semi")
     conflicts = candidates.join(
-        broadcast_if_small(matched),
+        matched,
         (candidates["blogger_id"] == matched["blogger_id"])
         & (name_key(candidates["blogger_name"]) == matched["_name"]), "left_anti")
     return conflicts.groupBy("blogger_id", "blogger_name").agg(
@@ -367,7 +366,7 @@ def _comment_delays(blog: Blog) -> DataFrame:
     comments = blog.current_comments("post_id", "date").select(
         "comment_id", "post_id", dates.blog_time(F.col("date")).alias("comment_time")).where(
         F.col("comment_time").isNotNull())
-    joined = comments.join(broadcast_if_small(posts), "post_id")
+    joined = comments.join(posts, "post_id")
     return joined.select("blogger_id", (dates.epoch_seconds(F.col("comment_time"))
                                         - dates.epoch_seconds(F.col("post_time")))
                          .cast("double").alias("delay_s"))
@@ -416,7 +415,7 @@ def monthly_blogger_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     n_posts = posts.groupBy("blogger_id", "month").agg(F.count(F.lit(1)).alias("n_posts"))
     comments = blog.current_comments("post_id", "author").select(
         "comment_id", "post_id", commenter(F.col("author")).alias("commenter"))
-    joined = comments.join(broadcast_if_small(posts), "post_id")
+    joined = comments.join(posts, "post_id")
     reach = joined.groupBy("blogger_id", "month").agg(
         F.count(F.lit(1)).alias("n_comments"), F.count_distinct("commenter").alias("n_commenters"))
     cond = n_posts["blogger_id"].eqNullSafe(reach["blogger_id"]) & (
@@ -521,8 +520,8 @@ def commenter_blogger_affinity(spark: SparkSession, data_dir: str,
     comments = blog.current_comments("post_id", "author").select("comment_id", "post_id", "author")
     posts = blog.current_posts("blogger_id").select("post_id", "blogger_id").where(
         F.col("blogger_id").isNotNull())
-    joined = (comments.join(broadcast_if_small(ids), comments["author"] == F.col("_id"))
-              .join(broadcast_if_small(posts), "post_id")
+    joined = (comments.join(ids, comments["author"] == F.col("_id"))
+              .join(posts, "post_id")
               .where(F.col("commenter_id") != F.col("blogger_id")))
     pairs = joined.groupBy("commenter_id", "blogger_id").agg(
         F.count_distinct("comment_id").alias("n_comments"))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from blogmart.functions import dates, numbers
 from blogmart.functions.text import strip_white
 from blogmart.operators import validation
-from blogmart.operators.sizing import broadcast_if_small
 from blogmart.plans import sql_fragments as q
 from blogmart.plans.blog import Blog
 from blogmart.session import new_run_folder
@@ -80,7 +79,7 @@ def raw_post_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every raw post row; summary of the quarantine."""
     blog = Blog(spark, data_dir)
     ids = blog.authors.select(F.col("author_id").alias("_known")).distinct()
-    posts = blog.posts.join(broadcast_if_small(ids), F.col("blogger_id") == F.col("_known"), "left")
+    posts = blog.posts.join(ids, F.col("blogger_id") == F.col("_known"), "left")
     annotated = validation.with_broken_rules(posts, post_rules(F.col("_known").isNotNull()))
     return _validate(spark, annotated.drop("_known"), ["post_id", "ingested_at"])
 

@@ -2,7 +2,7 @@
 
 All of them label current comments (latest version per comment_id) with the
 lexicon rules of ``blogmart.operators.sentiment``, which run as native column
-expressions; the aggregations then combine map-side before any shuffle.
+expressions on the rows as read; only scores, labels and ids are shuffled.
 """
 
 from __future__ import annotations
@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blogmart.functions import dates
-from blogmart.functions.text import sentiment_tokens
+from blogmart.functions.text import commenter, sentiment_tokens
 from blogmart.operators import sentiment
 from blogmart.operators.custom_scorer import apply_scorer
 from blogmart.operators.sentiment import NEGATIVE, NEUTRAL, POSITIVE
-from blogmart.operators.sizing import BROADCAST_ROW_LIMIT, bounded_rows, broadcast_if_small
+from blogmart.operators.versions import current_comments
 from blogmart.plans import sql_fragments as q
 from blogmart.plans.blog import Blog
 from blogmart.plans.star import comment_review_table
@@ -32,9 +32,7 @@ def _label_counts(label: str = "label") -> list:
 
 def sentiment_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score and label every comment in its latest version."""
-    blog = Blog(spark, data_dir)
-    labelled = sentiment.with_sentiment(blog.current_comments("content"), "content", blog.model)
-    return labelled.select("comment_id", "score", "label")
+    return Blog(spark, data_dir).labelled_comments().select("comment_id", "score", "label")
 
 
 SENTIMENT_SCORE_SQL = f"""
@@ -82,7 +80,7 @@ GROUP BY r.post_id, p.title
 def _comments_on_current_posts(blog: Blog, *post_cols: str) -> DataFrame:
     posts = blog.current_posts(*post_cols).drop("ingested_at")
     scored = blog.scored_comments("post_id").drop("ingested_at")
-    return scored.join(broadcast_if_small(posts, BROADCAST_ROW_LIMIT), "post_id")
+    return scored.join(posts, "post_id")
 
 
 def blogger_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,13 +193,18 @@ def sampled_sentiment_shares(spark: SparkSession, data_dir: str,
                              seed: int = SAMPLE_SEED) -> DataFrame:
     """Label shares estimated from an independent 1% sample of current comments.
 
-    Sampling happens before scoring, so only the sampled texts are scored.
+    A seeded hash of the comment's id decides whether it is in the sample, so the
+    sample is the same however the data is partitioned, and only sampled comments
+    are scored and shuffled.
     """
     blog = Blog(spark, data_dir)
-    current = blog.current_comments("content").where(F.col("content").isNotNull())
-    sample = current.sample(withReplacement=False, fraction=fraction, seed=seed)
-    labelled = sentiment.with_sentiment(sample, "content", blog.model)
-    counts = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("n_sampled"))
+    draw = F.pmod(F.xxhash64("comment_id", F.lit(seed)), F.lit(1_000_000))
+    sampled = blog.comments.where(draw < int(fraction * 1_000_000)).select(
+        "comment_id", "ingested_at", "content")
+    labelled = current_comments(
+        sentiment.with_sentiment(sampled, "content", blog.model).drop("content"))
+    counts = labelled.where(F.col("label").isNotNull()).groupBy("label").agg(
+        F.count(F.lit(1)).alias("n_sampled"))
     total = F.sum("n_sampled").over(Window.partitionBy())
     return counts.select("label", "n_sampled", (F.col("n_sampled") / total).alias("share"))
 
@@ -209,12 +212,11 @@ def sampled_sentiment_shares(spark: SparkSession, data_dir: str,
 def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many comments hit the lexicon, and which lexicon entries never occur."""
     blog = Blog(spark, data_dir)
-    lex_rows = bounded_rows(blog.lexicon.select("token"), 1_000_000)
-    if lex_rows is None:
-        raise ValueError("lexicon too large to check coverage by array intersection")
-    keys = F.array(*[F.lit(r["token"]) for r in lex_rows]).cast("array<string>")
-    hits = (blog.current_comments("content").where(F.col("content").isNotNull())
-            .select(F.array_intersect(sentiment_tokens(F.col("content")), keys).alias("hits")))
+    in_lexicon = F.filter(sentiment_tokens(F.col("content")),
+                          lambda t: blog.model.word(t)["valence"].isNotNull())
+    hits = current_comments(blog.comments.select(
+        "comment_id", "ingested_at", F.array_distinct(in_lexicon).alias("hits"))).where(
+        F.col("hits").isNotNull())
     # One row per distinct hit, or one row with pos NULL for a comment without hits;
     # pos 0 or NULL marks each comment exactly once.
     rows = hits.select(F.posexplode_outer("hits").alias("pos", "token"))
@@ -225,7 +227,7 @@ def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select(
         "n_comments", "n_with_hit", (F.col("n_with_hit") / F.col("n_comments")).alias("coverage"),
         "n_tokens_seen",
-        (F.lit(len(lex_rows)) - F.col("n_tokens_seen")).cast("bigint").alias("n_tokens_unseen"))
+        (F.lit(len(blog.model.lexicon)) - F.col("n_tokens_seen")).cast("bigint").alias("n_tokens_unseen"))
 
 
 LEXICON_COVERAGE_SQL = f"""
@@ -295,7 +297,7 @@ def sentiment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = blog.scored_comments("post_id", "date").drop("ingested_at")
     month = dates.utc_month(dates.blog_wall_time(F.col("date")))
     joined = (scored.withColumn("month", month).where(F.col("month").isNotNull())
-              .join(broadcast_if_small(posts), "post_id"))
+              .join(posts, "post_id"))
     monthly = joined.groupBy("blogger_id", "month").agg(
         F.count(F.lit(1)).alias("n_comments"), F.avg("score").alias("avg_score"))
     # One row per blogger and month: the window holds a blogger's months only.
@@ -322,15 +324,13 @@ FROM m
 
 def blogger_engagement_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per blogger: posts, comments drawn, distinct commenters, positive share."""
-    from blogmart.functions.text import commenter
     blog = Blog(spark, data_dir)
     posts = blog.current_posts("blogger_id").where(F.col("blogger_id").isNotNull()).drop(
         "ingested_at")
     n_posts = posts.groupBy("blogger_id").agg(F.count(F.lit(1)).alias("n_posts"))
-    comments = blog.current_comments("post_id", "author", "content").drop("ingested_at")
-    comments = comments.withColumn("commenter", commenter(F.col("author")))
-    labelled = sentiment.with_sentiment(comments, "content", blog.model)
-    joined = labelled.join(broadcast_if_small(posts), "post_id")
+    labelled = blog.labelled_comments("post_id", "author").select(
+        "post_id", "label", commenter(F.col("author")).alias("commenter"))
+    joined = labelled.join(posts, "post_id")
     per = joined.groupBy("blogger_id").agg(
         F.count(F.lit(1)).alias("n_comments"),
         F.count_distinct("commenter").alias("n_commenters"),
@@ -373,10 +373,7 @@ def custom_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from blogmart.functions.plain_sentiment import LexiconScorer, label
     blog = Blog(spark, data_dir)
-    model = blog.model
-    lexicon_map, roles, rules = model.lexicon_map, model.roles, model.rules
-    if lexicon_map is None:
-        raise ValueError("the Python scorer needs a lexicon small enough to ship to tasks")
+    lexicon, roles, rules = blog.model.lexicon, blog.model.roles, blog.model.rules
     scored = apply_scorer(blog.comments.select("comment_id", "content"), "content",
-                          lambda: LexiconScorer(lexicon_map, roles, rules), "double", "score")
+                          lambda: LexiconScorer(lexicon, roles, rules), "double", "score")
     return apply_scorer(scored, "score", lambda: (lambda v: label(v, rules)), "string", "label")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from blogmart.operators import sentiment
 from blogmart.operators.merge import SnapshotTable
-from blogmart.operators.sizing import broadcast_if_small, spread_scan
+from blogmart.operators.sizing import spread_scan
 from blogmart.session import new_run_folder
 from blogmart.sources import files, tables
 
@@ -40,10 +40,6 @@ STAR_COLUMNS = {
                        "sentiment"],
 }
 
-# Author records shipped whole to every task only up to this many rows;
-# beyond it the review join shuffles, with adaptive skew splitting.
-AUTHOR_BROADCAST_ROWS = 2_000_000
-
 
 def _as_text(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*[F.col(c).cast("string").alias(c) for c in columns])
@@ -75,14 +71,14 @@ def match_comment_authors(comments: DataFrame, authors: DataFrame,
     """Pair comments with author records whose ``on`` text equals the author field.
 
     ``on='author_id'`` compares the id's decimal text; ``on='author'`` the
-    display name.  Both compare exact text.  The author side is broadcast only
-    when its row count is proven small; otherwise both sides shuffle on the key
-    and adaptive execution splits the partitions of prolific authors.
+    display name.  Both compare exact text.  Spark picks the join by the size of
+    the author side; when both sides shuffle, adaptive execution splits the
+    partitions of prolific authors.
     """
     right = authors.select(F.col(on).cast("string").alias("_match"),
                            F.col("author_id").alias("_author_id"),
                            F.col("author").alias("_author_name"))
-    right = broadcast_if_small(right.where(F.col("_match").isNotNull()), AUTHOR_BROADCAST_ROWS)
+    right = right.where(F.col("_match").isNotNull())
     return comments.join(right, comments["author"] == right["_match"], "inner").drop("_match")
 
 

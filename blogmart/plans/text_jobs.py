@@ -2,43 +2,47 @@
 
 Tokens are the lower-cased text split on white space, with edge ASCII
 punctuation stripped and empty pieces dropped.  Stop words come from the
-``stop_words`` list, joined with a broadcast after a size check.
+``stop_words`` list.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blogmart.functions import numbers
 from blogmart.functions.text import word_tokens
-from blogmart.operators.heavy_hitters import heavy_hitters
-from blogmart.operators.sizing import broadcast_if_small
 from blogmart.plans import sql_fragments as q
 from blogmart.plans.blog import Blog, ranked
 
-# Counters kept per task by the heavy-hitter summary; the estimate of any
-# token is at most 1/(k+1) of all tokens below its exact count.
-HEAVY_HITTER_COUNTERS = 2000
-HEAVY_SHARE = 0.005
-LIGHT_SHARE = 0.004
+# Items that the frequent-item summary tracks; estimates exceed exact counts by at
+# most 3.5 / TRACKED_TOKENS of all tokens.
+TRACKED_TOKENS = 10_000
+# A word is frequent from this share of all tokens on.
+FREQUENT_SHARE = 0.0045
 
 
-def comment_tokens(blog: Blog) -> DataFrame:
-    """(comment_id, token) for every token of every current comment, stop words removed."""
-    cur = blog.current_comments("content").where(F.col("content").isNotNull())
-    toks = cur.select("comment_id", "content").select(
-        "comment_id", F.explode(word_tokens(F.col("content"))).alias("token"))
-    stops = broadcast_if_small(blog.stop_words.select(F.col("word").alias("token")))
-    return toks.join(stops, "token", "left_anti")
+def _without_stop_words(blog: Blog, tokens: DataFrame) -> DataFrame:
+    stops = blog.stop_words.select(F.col("word").alias("token"))
+    return tokens.join(stops, "token", "left_anti")
 
 
 def token_frequencies(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
-    """The k most frequent non-stop-word tokens of current comments."""
-    toks = comment_tokens(Blog(spark, data_dir))
-    per_comment = toks.groupBy("token", "comment_id").agg(F.count(F.lit(1)).alias("n"))
-    per_token = per_comment.groupBy("token").agg(
-        F.sum("n").alias("n_occurrences"), F.count(F.lit(1)).alias("n_comments"))
+    """The k most frequent non-stop-word tokens of current comments.
+
+    Each comment gives a row per occurrence and a row per distinct token, so that
+    one aggregation by token, combined before its shuffle, makes both counts.
+    """
+    blog = Blog(spark, data_dir)
+    tokens = blog.current_comments("content").select(word_tokens(F.col("content")).alias("tokens"))
+
+    def rows(array: Column, occurrences: int, comments: int) -> Column:
+        return F.transform(array, lambda t: F.struct(
+            t.alias("token"), F.lit(occurrences).alias("occurrences"), F.lit(comments).alias("comments")))
+    counted = tokens.select(F.inline(F.concat(rows(F.col("tokens"), 1, 0),
+                                              rows(F.array_distinct("tokens"), 0, 1))))
+    per_token = _without_stop_words(blog, counted).groupBy("token").agg(
+        F.sum("occurrences").alias("n_occurrences"), F.sum("comments").alias("n_comments"))
     top = ranked(per_token, [F.col("n_occurrences").desc(), F.col("token").asc()], k)
     return top.select("rank", "token", "n_occurrences", "n_comments")
 
@@ -57,20 +61,18 @@ FROM f ORDER BY rank LIMIT 100
 """
 
 
-def approx_top_tokens(spark: SparkSession, data_dir: str,
-                      counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
-    """Heavy-hitter tokens of current comments from per-task bounded summaries.
-
-    With ``counters`` = 2000 every estimate is at most 0.05% of all tokens
-    below the exact count.  Reported are tokens whose estimate reaches 0.45%
-    of all tokens: every token holding 0.5% or more is then present, and none
-    under 0.45% (so none under 0.4%) is.
-    """
-    toks = comment_tokens(Blog(spark, data_dir))
-    estimates, n_items = heavy_hitters(toks, "token", counters)
-    threshold = (HEAVY_SHARE - 1.0 / (counters + 1)) * n_items
-    return estimates.where(F.col("est") >= F.lit(threshold)).select(
-        F.col("item").alias("token"), F.col("est").cast("bigint").alias("est_occurrences"))
+def approx_top_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of current comments that make up at least 0.45% of all tokens, with
+    estimated counts, from one pass with a summary of fixed size."""
+    blog = Blog(spark, data_dir)
+    tokens = _without_stop_words(blog, blog.current_comments("content").select(
+        F.explode(word_tokens(F.col("content"))).alias("token")))
+    at_most = int(1 / FREQUENT_SHARE) + 1
+    summary = tokens.agg(F.expr(f"approx_top_k(token, {at_most}, {TRACKED_TOKENS})").alias("top"),
+                         F.count("token").alias("n_tokens"))
+    return summary.select("n_tokens", F.inline("top")).where(
+        F.col("count") >= FREQUENT_SHARE * F.col("n_tokens")).select(
+        F.col("item").alias("token"), F.col("count").alias("est_occurrences"))
 
 
 def _post_word_counts(blog: Blog) -> DataFrame:
@@ -79,7 +81,7 @@ def _post_word_counts(blog: Blog) -> DataFrame:
              .select("post_id", "blogger_id", "content"))
     toks = posts.select("post_id", "blogger_id",
                                 F.explode_outer(word_tokens(F.col("content"))).alias("token"))
-    stops = broadcast_if_small(blog.stop_words.select(F.col("word").alias("_stop")))
+    stops = blog.stop_words.select(F.col("word").alias("_stop"))
     marked = toks.join(stops, toks["token"] == stops["_stop"], "left")
     return marked.groupBy("post_id", "blogger_id").agg(
         F.count("token").alias("n_words"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -52,3 +53,30 @@ def write_new_parquet(df: DataFrame, path: str) -> None:
     """Write an unpartitioned Parquet folder; fail, writing nothing, if it exists."""
     df.write.mode("errorifexists").parquet(path)
 
+
+class LogMissing(RuntimeError):
+    """Raised when data folders exist whose commit log is gone."""
+
+
+def read_log(spark: SparkSession, root: str, log: str, schema: str) -> DataFrame:
+    """The commit log ``<root>/<log>``; empty only when ``root`` holds nothing yet.
+
+    Data without its log means that the log was lost, so it is an error: going on
+    as if there were no table would drop every row committed so far.
+    """
+    path = f"{root}/{log}"
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+    try:
+        data = spark.read.format("binaryFile").option("recursiveFileLookup", True).option(
+            "pathGlobFilter", "*.parquet").load(root).select("path").limit(1).collect()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        data = []
+    if data:
+        raise LogMissing(f"{root} holds data, but its commit log {path} is missing")
+    return spark.createDataFrame([], schema)

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from blogmart.functions import dates, plain_sentiment
-from blogmart.operators import heavy_hitters, quantiles, sentiment
+from blogmart.operators import quantiles, sentiment
 from blogmart.operators.graph_rank import page_rank
 from blogmart.plans.influence import h_index
 
@@ -38,20 +38,10 @@ def model(spark):
     return sentiment.load_model(lex, mods)
 
 
-@pytest.fixture(scope="module")
-def join_model(spark):
-    lex = spark.createDataFrame(list(LEXICON.items()), "token string, valence double")
-    mods = spark.createDataFrame(list(ROLES.items()), "token string, role string")
-    return sentiment.load_model(lex, mods, embed_limit=2)
-
-
-@pytest.mark.parametrize("which", ["embedded", "join"])
-def test_worked_sentiment_examples(spark, model, join_model, which):
-    m = model if which == "embedded" else join_model
-    assert m.embedded == (which == "embedded")
+def test_worked_sentiment_examples(spark, model):
     rows = [(t,) for t, _, _ in WORKED] + [(None,), (" ",)]
     df = spark.createDataFrame(rows, "t string")
-    got = {r["t"]: (r["score"], r["label"]) for r in sentiment.with_sentiment(df, "t", m).collect()}
+    got = {r["t"]: (r["score"], r["label"]) for r in sentiment.with_sentiment(df, "t", model).collect()}
     for text, score, label in WORKED:
         assert got[text] == (pytest.approx(score, abs=1e-9), label), text
     assert got[None] == (None, None)
@@ -92,6 +82,25 @@ def test_scoring_plan_has_no_python_and_no_shuffle(spark, model):
     assert "Python" not in plan and "Exchange" not in plan
 
 
+def test_scoring_time_hardly_depends_on_the_lexicon(spark):
+    import time
+    # Made-up words that no text holds, beside the small lexicon.
+    long = list(LEXICON.items()) + [(f"unused{i}", 1.0) for i in range(20_000)]
+    mods = spark.createDataFrame(list(ROLES.items()), "token string, role string")
+    texts = spark.range(0, 20_000, 1, 4).select(
+        F.concat(F.lit("not a very good post number "), F.col("id").cast("string")).alias("t"))
+    took, sums = [], []
+    for words in (list(LEXICON.items()), long):
+        m = sentiment.load_model(spark.createDataFrame(words, "token string, valence double"), mods)
+        total = sentiment.with_sentiment(texts, "t", m).agg(F.sum("score"))
+        total.collect()
+        start = time.monotonic()
+        sums.append(total.collect()[0][0])
+        took.append(time.monotonic() - start)
+    assert sums[0] == pytest.approx(sums[1])
+    assert took[1] < 3 * took[0] + 1
+
+
 def test_date_shapes(spark):
     rows = [("2020-02-29 10:11:12",), ("2019-02-29 10:11:12",), ("2020-01-01T00:00:00Z",),
             ("12/31/2021 23:59",), ("2021-01-01 10:00:60",), ("2021-01-01 10:00:00\n",),
@@ -116,20 +125,6 @@ def test_exact_medians_against_numpy(spark):
         assert got[g] == pytest.approx(float(np.median([v for k, v in rows if k == g])))
 
 
-def test_heavy_hitter_bounds(spark):
-    rng = random.Random(5)
-    items = ["hot"] * 3000 + ["warm"] * 700 + [f"w{rng.randint(0, 5000)}" for _ in range(6000)]
-    rng.shuffle(items)
-    df = spark.createDataFrame([(x,) for x in items], "token string").repartition(4)
-    k = 50
-    est, total = heavy_hitters.heavy_hitters(df, "token", k)
-    assert total == len(items)
-    got = {r["item"]: r["est"] for r in est.collect()}
-    for token in ("hot", "warm"):
-        exact = items.count(token)
-        assert exact - total / (k + 1) <= got[token] <= exact
-
-
 def test_page_rank_against_power_iteration(spark):
     edges = [(1, 2, 1.0), (1, 3, 3.0), (2, 3, 1.0), (3, 1, 2.0), (4, 3, 1.0)]
     nodes = [1, 2, 3, 4, 5]

@@ -23,11 +23,11 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blogmart.operators.merge import merge_latest
+from blogmart.sources.files import commit_log
 
 MARK_SCHEMA = "cutoff timestamp, delta string"
 
@@ -43,10 +43,7 @@ class IncrementalLoad:
         return f"{self.root}/_marks"
 
     def marks(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(MARK_SCHEMA).parquet(self.marks_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], MARK_SCHEMA)
+        return commit_log(self.spark, self.root, "_marks", MARK_SCHEMA)
 
     def high_water_mark(self) -> dt.datetime | None:
         """The last committed cut-off, as an aware UTC datetime (None before any run)."""

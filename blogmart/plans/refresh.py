@@ -5,8 +5,8 @@
    staging root is touched and nothing is deleted).
 2. After each transform (authors, posts, comments) append an audit row to
    ``script_log``: the transform's name and how many input files it read.
-3. Check keys and widths of the staged tables and report the violations;
-   with ``strict=True`` any violation stops the run before loading.
+3. Check keys and widths of the staged tables and store the violations below
+   the staging root; with ``strict=True`` any violation stops the run before loading.
 4. Only when all five tables are staged, load each into the warehouse table of
    the same name, binding columns by name.  ``overwrite`` (the default)
    replaces each table's rows; ``append`` adds every run's full load.
@@ -19,11 +19,14 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blogmart.operators import checks
-from blogmart.plans.star import STAR_TABLES, Exports, read_staged, stage_star_table, staged_path
+from blogmart.plans.star import (STAR_TABLES, Exports, Scorer, read_staged, stage_star_table,
+                                 staged_path)
 from blogmart.session import new_run_folder
 from blogmart.sources import warehouse
 
@@ -49,12 +52,12 @@ class RefreshResult:
 
 
 def stage_all(spark: SparkSession, exports: Exports, staging_root: str,
-              database: str | None = None) -> None:
+              database: str | None = None, scorer: Scorer | None = None) -> None:
     """Stage the five star tables; with a database, audit each transform."""
-    model = exports.model(spark)
+    scorer = scorer or exports.model(spark)
     for script, export, tables_made in TRANSFORMS:
         for name in tables_made:
-            stage_star_table(spark, exports, staging_root, name, model)
+            stage_star_table(spark, exports, staging_root, name, scorer)
         if database is not None:
             n_files = len(exports.read(spark, export).inputFiles())
             if n_files > SMALLINT_MAX:
@@ -79,22 +82,46 @@ def table_counts(spark: SparkSession, database: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, n_rows bigint")
 
 
+def _stored(report: DataFrame, path: str) -> DataFrame:
+    report.write.parquet(path)
+    return report.sparkSession.read.schema(report.schema).parquet(path)
+
+
 def refresh_warehouse(spark: SparkSession, exports: Exports, staging_root: str, database: str,
                       mode: str = "overwrite", strict: bool = False,
-                      database_location: str | None = None) -> RefreshResult:
-    """Run the whole daily refresh; returns row counts and the violation reports."""
+                      database_location: str | None = None,
+                      scorer: Scorer | None = None) -> RefreshResult:
+    """Run the whole daily refresh; returns row counts and the violation reports.
+
+    ``scorer`` replaces the lexicon rules by the caller's own sentiment analyser.
+    """
     warehouse.create_database(spark, database, database_location)
     warehouse.create_warehouse_tables(spark, database)
-    stage_all(spark, exports, staging_root, database)
+    stage_all(spark, exports, staging_root, database, scorer)
     staged = staged_tables(spark, staging_root)
-    keys = checks.key_violations(staged).cache()
-    widths = checks.column_violations(staged).cache()
-    if strict and (keys.limit(1).count() or widths.limit(1).count()):
+    reports = f"{staging_root.rstrip('/')}/_violations/{uuid.uuid4().hex}"
+    keys = _stored(checks.key_violations(staged), f"{reports}/keys")
+    widths = _stored(checks.column_violations(staged), f"{reports}/widths")
+    if strict and not (keys.isEmpty() and widths.isEmpty()):
         raise ViolationsFound("staged tables break declared keys or widths; nothing was loaded")
     load_all(spark, staging_root, database, mode)
     return RefreshResult(table_counts(spark, database), keys, widths)
 
 
+def table_profile(spark: SparkSession, database: str) -> DataFrame:
+    """Per warehouse table: rows, distinct rows and NULL fields."""
+    parts = []
+    for name in STAR_TABLES:
+        table = spark.table(f"`{database}`.`{name}`")
+        nulls = sum((F.col(c).isNull().cast("int") for c in table.columns), F.lit(0))
+        distinct = table.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("n"))
+        parts.append(distinct.agg(
+            F.lit(name).alias("table_name"), F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"),
+            F.count(F.lit(1)).alias("n_distinct_rows"),
+            F.coalesce(F.sum(nulls * F.col("n")), F.lit(0)).alias("n_null_cells")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def fresh_warehouse(spark: SparkSession) -> tuple[str, str, str]:
     """A new staging root, database name and database folder for one run."""
     run = new_run_folder(spark, "refresh")
@@ -138,4 +165,3 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Over-wide values, in UTF-8 bytes, in the five staged tables."""
     return checks.column_violations(_staged_checks(spark, data_dir))
-

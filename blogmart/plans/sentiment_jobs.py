@@ -24,7 +24,7 @@ SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 20240101
 
 
-def _label_counts(label: str = "label") -> list:
+def label_counts(label: str = "label") -> list:
     return [F.count_if(F.col(label) == POSITIVE).alias("n_positive"),
             F.count_if(F.col(label) == NEGATIVE).alias("n_negative"),
             F.count_if(F.col(label) == NEUTRAL).alias("n_neutral")]
@@ -47,7 +47,7 @@ def post_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     blog = Blog(spark, data_dir)
     review = comment_review_table(blog.comments, blog.authors, blog.model)
     per_post = review.groupBy("post_id").agg(
-        *_label_counts("sentiment"), F.count(F.lit(1)).alias("n_reviews"))
+        *label_counts("sentiment"), F.count(F.lit(1)).alias("n_reviews"))
     titles = blog.current_posts("title").select(
         F.col("post_id").cast("string").alias("post_id"), "title")
     out = per_post.join(titles, "post_id", "left")
@@ -88,7 +88,7 @@ def blogger_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = _comments_on_current_posts(Blog(spark, data_dir), "blogger_id")
     out = joined.groupBy("blogger_id").agg(
         F.count_distinct("post_id").alias("n_posts"), F.count(F.lit(1)).alias("n_comments"),
-        *_label_counts())
+        *label_counts())
     return out.withColumn("positive_share", F.col("n_positive") / F.col("n_comments"))
 
 
@@ -112,7 +112,7 @@ def daily_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = Blog(spark, data_dir).scored_comments("date")
     day = F.to_date(dates.blog_wall_time(F.col("date")))
     out = (scored.withColumn("day", day).where(F.col("day").isNotNull())
-           .groupBy("day").agg(F.count(F.lit(1)).alias("n_comments"), *_label_counts(),
+           .groupBy("day").agg(F.count(F.lit(1)).alias("n_comments"), *label_counts(),
                                F.avg("score").alias("avg_score")))
     return out
 
@@ -135,7 +135,7 @@ def sentiment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label counts per post, subtotals per blogger and a grand total."""
     joined = _comments_on_current_posts(Blog(spark, data_dir), "blogger_id")
     rolled = joined.rollup("blogger_id", "post_id").agg(
-        F.grouping_id().alias("_gid"), *_label_counts())
+        F.grouping_id().alias("_gid"), *label_counts())
     level = F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1).otherwise(2)
     return rolled.select(level.cast("int").alias("grouping_level"), "blogger_id", "post_id",
                          "n_positive", "n_negative", "n_neutral")

@@ -16,17 +16,23 @@ through so that the checks can report them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blogmart.operators import sentiment
+from blogmart.operators.custom_scorer import apply_scorer
 from blogmart.operators.merge import SnapshotTable
 from blogmart.operators.sizing import spread_scan
 from blogmart.session import new_run_folder
 from blogmart.sources import files, tables
 
+# Scores comment texts: the lexicon rules, or a function that builds the caller's own
+# analyser (lower-case text to score), called once per task.
+Scorer = sentiment.SentimentModel | Callable[[], Callable[[str], float]]
+
 STAR_TABLES = ("author", "word_count", "posts", "comments", "comment_review")
 
 # Columns of each star table, in declared order.
@@ -83,7 +89,7 @@ def match_comment_authors(comments: DataFrame, authors: DataFrame,
 
 
 def comment_review_table(comments: DataFrame, authors: DataFrame,
-                         model: sentiment.SentimentModel, on: str = "author_id") -> DataFrame:
+                         scorer: Scorer, on: str = "author_id") -> DataFrame:
     pairs = match_comment_authors(reviewable_comments(comments), authors, on)
     rows = pairs.select(
         F.col("_author_id").cast("string").alias("author_id"),
@@ -92,7 +98,11 @@ def comment_review_table(comments: DataFrame, authors: DataFrame,
         F.col("comment_id").cast("string").alias("comment_id"),
         F.col("date"),
         F.lower(F.col("content")).alias("content"))
-    labelled = sentiment.with_sentiment(rows, "content", model, "_score", "sentiment")
+    if isinstance(scorer, sentiment.SentimentModel):
+        labelled = sentiment.with_sentiment(rows, "content", scorer, "_score", "sentiment")
+    else:
+        labelled = apply_scorer(rows, "content", scorer, "double", "_score").withColumn(
+            "sentiment", sentiment.label_column(F.col("_score")))
     return labelled.select(*STAR_COLUMNS["comment_review"])
 
 
@@ -127,7 +137,7 @@ class Exports:
 
 
 def build_star_table(spark: SparkSession, exports: Exports, name: str,
-                     model: sentiment.SentimentModel | None = None) -> DataFrame:
+                     scorer: Scorer | None = None) -> DataFrame:
     """The lazy plan of one star table from the exports."""
     if name == "author":
         return author_table(exports.read(spark, "blog_authors"))
@@ -140,7 +150,7 @@ def build_star_table(spark: SparkSession, exports: Exports, name: str,
     if name == "comment_review":
         return comment_review_table(exports.read(spark, "blog_comments"),
                                     exports.read(spark, "blog_authors"),
-                                    model or exports.model(spark))
+                                    scorer or exports.model(spark))
     raise ValueError(f"unknown star table {name!r}")
 
 
@@ -158,14 +168,14 @@ def staged_path(spark: SparkSession, staging_root: str, name: str) -> str:
 
 
 def stage_star_table(spark: SparkSession, exports: Exports, staging_root: str, name: str,
-                     model: sentiment.SentimentModel | None = None) -> str:
+                     scorer: Scorer | None = None) -> str:
     """Build one star table and make it the staged table, replacing the previous run's.
 
     The new snapshot is written next to the old one and becomes current when
     its commit record is appended; only this table's folder is touched.
     """
     return staging_table(spark, staging_root, name).write(
-        build_star_table(spark, exports, name, model))
+        build_star_table(spark, exports, name, scorer))
 
 
 def read_staged(spark: SparkSession, staging_root: str, name: str) -> DataFrame:

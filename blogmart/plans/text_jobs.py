@@ -7,7 +7,7 @@ punctuation stripped and empty pieces dropped.  Stop words come from the
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blogmart.functions import numbers
@@ -75,6 +75,41 @@ def approx_top_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("item").alias("token"), F.col("count").alias("est_occurrences"))
 
 
+def post_keywords(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The k words that set each post apart: frequent in the post, in few other posts.
+
+    A word's score is its count in the post times ``ln(posts / posts with it)``.
+    """
+    blog = Blog(spark, data_dir)
+    posts = blog.current_posts("content").where(F.col("content").isNotNull())
+    plain = F.regexp_replace("content", "<[^>]*>", " ")
+    words = _without_stop_words(blog, posts.select("post_id", F.explode(word_tokens(plain)).alias("token")))
+    counts = words.groupBy("post_id", "token").agg(F.count(F.lit(1)).alias("n_occurrences"))
+    posts_with = counts.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
+    n_posts = posts.count()
+    score = F.round(F.col("n_occurrences") * F.log(F.lit(n_posts) / F.col("df")), 6)
+    scored = counts.join(posts_with, "token").withColumn("score", score).where(F.col("score") > 0)
+    best = Window.partitionBy("post_id").orderBy(F.desc("score"), F.asc("token"))
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+        "post_id", "rank", "token", "n_occurrences", "score")
+
+
+POST_KEYWORDS_SQL = f"""
+WITH {q.CURRENT_POSTS},
+p AS (SELECT post_id, lower(regexp_replace(content, '<[^>]*>', ' ', 'g')) AS t
+      FROM current_posts WHERE content IS NOT NULL),
+w AS (SELECT post_id, regexp_replace(piece, '^[[:punct:]]+|[[:punct:]]+$', '', 'g') AS token
+      FROM (SELECT post_id, unnest(regexp_split_to_array(t, '\\s+')) AS piece FROM p)),
+c AS (SELECT post_id, token, count(*) AS n FROM w
+      WHERE token <> '' AND token NOT IN (SELECT word FROM stop_words) GROUP BY 1, 2),
+s AS (SELECT post_id, token, n,
+             round(n * ln((SELECT count(*) FROM p) / count(*) OVER (PARTITION BY token)), 6) AS score FROM c)
+SELECT post_id, CAST(rank AS INTEGER) AS rank, token, n AS n_occurrences, score
+FROM (SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY score DESC, token) AS rank
+      FROM s WHERE score > 0) WHERE rank <= 5
+"""
+
+
 def _post_word_counts(blog: Blog) -> DataFrame:
     posts = (blog.current_posts("blogger_id", "content")
              .where(F.col("blogger_id").isNotNull() & F.col("content").isNotNull())

@@ -58,25 +58,30 @@ class LogMissing(RuntimeError):
     """Raised when data folders exist whose commit log is gone."""
 
 
-def read_log(spark: SparkSession, root: str, log: str, schema: str) -> DataFrame:
-    """The commit log ``<root>/<log>``; empty only when ``root`` holds nothing yet.
+def commit_log(spark: SparkSession, root: str, log: str, schema: str) -> DataFrame:
+    """The commit log ``<root>/<log>``, started empty when ``root`` holds no data yet.
 
-    Data without its log means that the log was lost, so it is an error: going on
+    Data without its log means that the log was lost.  That is an error: going on
     as if there were no table would drop every row committed so far.
     """
     path = f"{root}/{log}"
+    if not _exists(spark, path):
+        if _exists(spark, root) and _parquet_files(spark, root).limit(1).count():
+            raise LogMissing(f"{root} holds data, but its commit log {path} is missing")
+        spark.createDataFrame([], schema).write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
+def _parquet_files(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).option(
+        "pathGlobFilter", "*.parquet").load(root).select("path")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
     try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-    try:
-        data = spark.read.format("binaryFile").option("recursiveFileLookup", True).option(
-            "pathGlobFilter", "*.parquet").load(root).select("path").limit(1).collect()
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
+        _parquet_files(spark, path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        data = []
-    if data:
-        raise LogMissing(f"{root} holds data, but its commit log {path} is missing")
-    return spark.createDataFrame([], schema)
+        return False
+    return True

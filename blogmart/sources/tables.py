@@ -33,6 +33,13 @@ BLOG_POSTS = T.StructType([
     T.StructField("ingested_at", T.TimestampType()),
 ])
 
+BLOG_POST_LINKS = T.StructType([
+    T.StructField("post_id", T.LongType()),
+    T.StructField("target_post_id", T.LongType()),
+    T.StructField("target_url", T.StringType()),
+    T.StructField("ingested_at", T.TimestampType()),
+])
+
 BLOG_COMMENTS = T.StructType([
     T.StructField("comment_id", T.LongType()),
     T.StructField("post_id", T.LongType()),
@@ -67,6 +74,7 @@ STOP_WORDS = T.StructType([
 SCHEMAS = {
     "blog_authors": BLOG_AUTHORS,
     "blog_posts": BLOG_POSTS,
+    "blog_post_links": BLOG_POST_LINKS,
     "blog_comments": BLOG_COMMENTS,
     "comment_labels": COMMENT_LABELS,
     "sentiment_lexicon": SENTIMENT_LEXICON,

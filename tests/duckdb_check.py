@@ -8,7 +8,7 @@ import math
 import os
 from collections import Counter
 
-BLOG_TABLES = ("blog_authors", "blog_posts", "blog_comments", "comment_labels",
+BLOG_TABLES = ("blog_authors", "blog_posts", "blog_post_links", "blog_comments", "comment_labels",
                "sentiment_lexicon", "sentiment_modifiers", "stop_words")
 
 

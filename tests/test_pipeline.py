@@ -199,3 +199,41 @@ def test_snapshot_commit_log_and_idempotent_merge(spark, scratch):
     once = sorted(tuple(r)[:2] for r in merge.merge_into(table, delivery, "k").collect())
     twice = sorted(tuple(r)[:2] for r in merge.merge_into(table, delivery, "k").collect())
     assert once == twice == [(1, "a"), (2, "b2")]
+
+
+def test_lost_commit_log_stops_a_merge(spark, scratch):
+    from blogmart.operators import merge
+    root = os.path.join(scratch, "lost")
+    rows = spark.range(3).withColumn("ingested_at", F.current_timestamp())
+    # A data folder whose log is gone, made up for the test.
+    rows.write.parquet(os.path.join(root, "v=000001-x"))
+    with pytest.raises(files.LogMissing):
+        merge.merge_into(merge.SnapshotTable(spark, root), rows, "id")
+
+
+def test_committed_delta_must_be_complete(spark, scratch):
+    import datetime as dt
+
+    from blogmart.operators.incremental import IncrementalLoad
+    root = os.path.join(scratch, "delta")
+    source = spark.range(3).withColumn("ingested_at", F.lit(dt.datetime(2023, 1, 1)))
+    load = IncrementalLoad(spark, root, "id")
+    load.run(source, dt.datetime(2023, 1, 2))
+    wider = source.withColumn("content", F.lit("x")).schema
+    with pytest.raises(Exception, match="content"):
+        load.table(wider)
+
+
+def test_refresh_with_the_callers_own_analyser(spark, exports, scratch):
+    staging = os.path.join(scratch, "staging")
+    db, loc = "blogmart_test_analyser", os.path.join(scratch, "wh")
+    result = refresh.refresh_warehouse(
+        spark, exports, staging, db, database_location=loc,
+        scorer=lambda: lambda text: -1.0 if "good" in text else 0.0)
+    labels = {r["content"]: r["sentiment"] for r in spark.table(f"{db}.comment_review").collect()}
+    assert labels["good post"] == "NEGATIVE" and labels["bad"] == "NEUTRAL"
+    assert {r["table_name"] for r in result.key_violations.collect()} >= {"author", "comments"}
+    profile = {r["table_name"]: r for r in refresh.table_profile(spark, db).collect()}
+    assert profile["comments"]["n_rows"] == len(COMMENTS)
+    assert profile["comments"]["n_distinct_rows"] == len(COMMENTS) - 1
+    assert profile["comments"]["n_null_cells"] == 2

@@ -69,12 +69,3 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     if "://" not in folder or folder.startswith("file:"):
         os.makedirs(folder.replace("file:", "", 1), exist_ok=True)
     return folder
-
-
-def to_local_path(path: str) -> str | None:
-    """The local file system path of a ``file:`` URI or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path

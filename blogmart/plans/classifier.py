@@ -5,118 +5,108 @@ human label is the one most of its judgements give (ties are left out).
 Comments whose comment_id is a multiple of 5 are held out for evaluation; the
 rest of the labelled current comments train the model.
 
-Model.  A Spark ML pipeline over the comment's own text: white-space tokens,
-hashed term counts, and the lexicon score of the text split into its positive
-and negative parts, weighted against the word counts, fed to multinomial
-Naive Bayes.  The weight is chosen by cross-validation on the training
-comments alone (the held-out comments are never looked at) and is a stage of
-the saved pipeline.  Training is a single aggregation of
-counts per label, whatever the data size, instead of one distributed pass per
-optimiser step; hashing keeps the feature space a fixed size, so nothing about
-the vocabulary is gathered on the driver.  The fitted pipeline is saved under
+Model.  Logistic regression over the words of the comment's own text, hashed to a
+fixed number of features so that no vocabulary is gathered.  Its penalty keeps the
+few words that tell labels apart; the penalty's strength is chosen by
+cross-validation on the training comments alone.  The fitted pipeline is saved under
 the shared folder for reuse.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import (HashingTF, IndexToString, RegexTokenizer, SQLTransformer,
-                                StringIndexer, StringIndexerModel, VectorAssembler)
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blogmart.operators import sentiment
+from blogmart.functions.text import sentiment_tokens
+from blogmart.operators.versions import current_comments
 from blogmart.plans.blog import Blog
 from blogmart.plans.sentiment_jobs import human_labels
 from blogmart.session import new_run_folder, shared_root
 
 HOLDOUT_MODULUS = 5
 LABELS = ("POSITIVE", "NEGATIVE", "NEUTRAL")
-WEIGHT_GRID = (1.0, 10.0, 50.0)
+PENALTIES = (0.003, 0.01, 0.03)
 CV_FOLDS = 2
 NUM_FEATURES = 1 << 16
-SMOOTHING = 0.5
 
 
 def is_holdout(comment_id) -> F.Column:
     return (comment_id % HOLDOUT_MODULUS) == 0
 
 
-def labelled_comments(blog: Blog) -> DataFrame:
-    """Current comments with text, their lexicon score and their human label (if any)."""
-    cur = blog.current_comments("content").where(F.col("content").isNotNull()).select(
+def with_words(comments: DataFrame) -> DataFrame:
+    return comments.select("comment_id", sentiment_tokens(F.col("content")).alias("words"))
+
+
+def current_texts(blog: Blog) -> DataFrame:
+    return blog.current_comments("content").where(F.col("content").isNotNull()).select(
         "comment_id", "content")
-    scored = sentiment.with_sentiment(cur, "content", blog.model, "lexicon_score", "lexicon_label")
-    scored = (scored.withColumn("lexicon_pos", F.greatest("lexicon_score", F.lit(0.0)))
-              .withColumn("lexicon_neg", F.greatest(-F.col("lexicon_score"), F.lit(0.0))))
-    return scored.join(human_labels(blog.labels), "comment_id", "left")
-
-
-def build_pipeline(weight: float, num_features: int = NUM_FEATURES,
-                   smoothing: float = SMOOTHING) -> Pipeline:
-    weigh = SQLTransformer(statement=(
-        f"SELECT *, lexicon_pos * {float(weight)} AS lexicon_pos_w, "
-        f"lexicon_neg * {float(weight)} AS lexicon_neg_w FROM __THIS__"))
-    tokens = RegexTokenizer(inputCol="content", outputCol="tokens", pattern=r"\s+",
-                            toLowercase=True)
-    tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features)
-    features = VectorAssembler(inputCols=["tf", "lexicon_pos_w", "lexicon_neg_w"],
-                               outputCol="features")
-    index = StringIndexer(inputCol="human_label", outputCol="label_index",
-                          stringOrderType="alphabetAsc", handleInvalid="skip")
-    nb = NaiveBayes(featuresCol="features", labelCol="label_index", modelType="multinomial",
-                    smoothing=smoothing)
-    return Pipeline(stages=[weigh, tokens, tf, features, index, nb])
-
-
-def choose_weight(train: DataFrame, grid=WEIGHT_GRID, folds: int = CV_FOLDS) -> float:
-    """The lexicon weight with the best mean accuracy over folds of the training set."""
-    fold = F.pmod(F.xxhash64("comment_id"), F.lit(folds))
-    best, best_acc = grid[0], -1.0
-    for weight in grid:
-        accs = []
-        for k in range(folds):
-            model = build_pipeline(weight).fit(train.where(fold != k))
-            pred = model.transform(train.where(fold == k))
-            accs.append(pred.agg(F.avg((F.col("prediction") == F.col("label_index"))
-                                       .cast("double"))).collect()[0][0] or 0.0)
-        acc = sum(accs) / len(accs)
-        if acc > best_acc:
-            best, best_acc = weight, acc
-    return best
+
+
+def labelled_comments(blog: Blog) -> DataFrame:
+    """Current comments that people labelled: their words and ``human_label``.
+
+    The few labelled comments are picked before versions are compared.
+    """
+    labels = human_labels(blog.labels)
+    rows = blog.comments.select("comment_id", "ingested_at", "content").join(
+        labels.select("comment_id"), "comment_id", "left_semi")
+    texts = current_comments(rows).where(F.col("content").isNotNull()).select("comment_id", "content")
+    return with_words(texts).join(labels, "comment_id")
+
+
+def build_pipeline(penalty: float) -> Pipeline:
+    return Pipeline(stages=[
+        HashingTF(inputCol="words", outputCol="features", numFeatures=NUM_FEATURES),
+        StringIndexer(inputCol="human_label", outputCol="label_index", stringOrderType="alphabetAsc",
+                      handleInvalid="skip"),
+        LogisticRegression(featuresCol="features", labelCol="label_index", regParam=penalty,
+                           elasticNetParam=0.5, maxIter=50)])
+
+
+def choose_penalty(train: DataFrame) -> float:
+    """The penalty with the best mean accuracy over folds of the training set."""
+    fold = F.pmod(F.xxhash64("comment_id"), F.lit(CV_FOLDS))
+
+    def accuracy(penalty: float) -> float:
+        right = []
+        for k in range(CV_FOLDS):
+            model = build_pipeline(penalty).fit(train.where(fold != k))
+            right.append(model.transform(train.where(fold == k)).agg(
+                F.avg((F.col("prediction") == F.col("label_index")).cast("double"))).collect()[0][0] or 0.0)
+        return sum(right) / len(right)
+    return max(PENALTIES, key=accuracy)
 
 
 def fit(labelled: DataFrame, model_path: str) -> PipelineModel:
     """Fit on the labelled training comments (a small share of all comments),
     checkpointed once because cross-validation reads them several times."""
     shared_root(labelled.sparkSession)
-    train = labelled.where(F.col("human_label").isNotNull()
-                           & ~is_holdout(F.col("comment_id"))).checkpoint()
-    model = build_pipeline(choose_weight(train)).fit(train)
+    train = labelled.where(~is_holdout(F.col("comment_id"))).checkpoint()
+    model = build_pipeline(choose_penalty(train)).fit(train)
     model.save(model_path)
     return model
 
 
 def predict(model: PipelineModel, comments: DataFrame) -> DataFrame:
-    """Add ``predicted_label`` to every row (the human label is not needed)."""
-    labels = next(st for st in model.stages if isinstance(st, StringIndexerModel)).labels
-    rows = comments.withColumn("human_label", F.coalesce("human_label", F.lit(labels[0])))
-    out = model.transform(rows)
-    back = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels)
-    return back.transform(out)
+    """``comment_id`` and ``predicted_label`` of every row; a human label is never looked at."""
+    features, indexer, regression = model.stages
+    back = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=indexer.labels)
+    return back.transform(regression.transform(features.transform(comments))).select(
+        "comment_id", "predicted_label")
 
 
-def _train(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFrame]:
-    labelled = labelled_comments(Blog(spark, data_dir))
-    model = fit(labelled, new_run_folder(spark, "model") + "/sentiment_classifier")
-    return model, labelled
+def _train(spark: SparkSession, labelled: DataFrame) -> PipelineModel:
+    return fit(labelled, new_run_folder(spark, "model") + "/sentiment_classifier")
 
 
 def sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on human labels (ids not multiples of 5) and label every current comment."""
-    model, labelled = _train(spark, data_dir)
-    return predict(model, labelled).select("comment_id", "predicted_label")
+    blog = Blog(spark, data_dir)
+    return predict(_train(spark, labelled_comments(blog)), with_words(current_texts(blog)))
 
 
 def classification_report(pairs: DataFrame) -> DataFrame:
@@ -147,11 +137,8 @@ def classification_report(pairs: DataFrame) -> DataFrame:
 
 def sentiment_classifier_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out precision, recall and F1 per label and macro-averaged."""
-    model, labelled = _train(spark, data_dir)
-    holdout = labelled.where(F.col("human_label").isNotNull() & is_holdout(F.col("comment_id")))
-    truth = holdout.select("comment_id", F.col("human_label").alias("_truth"))
-    predicted = predict(model, holdout.drop("human_label").withColumn(
-        "human_label", F.lit(None).cast("string")))
-    pairs = predicted.select("comment_id", "predicted_label").join(truth, "comment_id").select(
-        F.col("_truth").alias("human_label"), "predicted_label")
-    return classification_report(pairs)
+    labelled = labelled_comments(Blog(spark, data_dir))
+    model = _train(spark, labelled)
+    holdout = labelled.where(is_holdout(F.col("comment_id")))
+    return classification_report(holdout.select("comment_id", "human_label").join(
+        predict(model, holdout), "comment_id"))

@@ -38,7 +38,10 @@ def is_holdout(comment_id) -> F.Column:
 
 
 def with_words(comments: DataFrame) -> DataFrame:
-    return comments.select("comment_id", sentiment_tokens(F.col("content")).alias("words"))
+    """``comment_id`` and the words of the text; a missing text has none, since a caller's
+    filter on the prediction may be evaluated before the one on the text."""
+    words = F.coalesce(sentiment_tokens(F.col("content")), F.array().cast("array<string>"))
+    return comments.select("comment_id", words.alias("words"))
 
 
 def current_texts(blog: Blog) -> DataFrame:

@@ -13,6 +13,7 @@ executor recomputes at most one block.  The edge list is hash-partitioned by
 source once, sized by its row count, and each step's vector comes out of an
 aggregate on the node id, so the per-step join moves only the vector.  The
 driver receives one L1 change per block and the final sum used to normalise.
+Ranks that have not settled within the allowed steps are an error.
 """
 
 from __future__ import annotations
@@ -46,9 +47,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
              .unionByName(nodes.select(F.col("id").alias("src"), F.col("id").alias("dst"),
                                        F.lit(0.0).alias("p"), F.lit(1.0).alias("s")))
              ).checkpoint()
-    n_links = links.count()
-    parts = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                       -(-n_links // ROWS_PER_PARTITION)))
+    parts = max(1, -(-links.count() // ROWS_PER_PARTITION))
     links = links.repartition(parts, "src").checkpoint()
     jump = (1 - damping) / n
 
@@ -59,14 +58,14 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
                      F.sum(F.col("_r") * F.col("s")).alias("_old")))
 
     vec = nodes.select("id", F.lit(1.0 / n).alias("rank")).repartition(parts, "id").checkpoint()
-    done = 0
-    while done < max_iterations:
+    for _ in range(0, max_iterations, block):
         for _ in range(block):
             vec = step(vec.select("id", "rank"))
         vec = vec.checkpoint()
-        done += block
         change = vec.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).collect()[0][0]
         if change < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {change} after {max_iterations} steps")
     total = vec.agg(F.sum("rank")).collect()[0][0]
     return vec.select("id", (F.col("rank") / F.lit(total)).alias("rank"))

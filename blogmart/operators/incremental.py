@@ -1,115 +1,48 @@
 """Incremental loads driven by a high-water mark of received rows.
 
 A run takes the source rows received after the last committed mark and at or
-before its cut-off, writes them as a delta folder of its own, and only then
-commits the cut-off as the new mark.  The committed marks are rows of a small
-Parquet log (one file appended per commit); a delta counts only once its mark
-is in the log.  A run stopped before its commit leaves an orphan folder that
-nothing reads; the restarted run writes a fresh folder and commits that one,
-so no row is lost or counted twice, and nothing is deleted.
-
-The loaded table is the merge of all committed deltas, latest version per key
-(``merge_latest``), so it equals merging every delivery once.
-
-``backfill_daily`` runs a sequence of daily cut-offs in one pass: each row
-goes to the first run whose window holds it, all deltas are written by one
-job (each row tagged with its run) and all marks are committed after it.  The result is
-the same as running the cut-offs one by one.
+before its cut-off, merges them into the keyed table, and only then commits the
+cut-off as the new mark.  A run that stops anywhere before that is simply run
+again: it takes the same rows, and those merged already change nothing, so no row
+is lost or counted twice.  A cut-off may lie any number of days after the mark,
+so a backlog needs one run, not one a day.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blogmart.operators.merge import merge_latest
+from blogmart.operators.keyed_table import KeyedTable
 from blogmart.sources.files import commit_log
 
-MARK_SCHEMA = "cutoff timestamp, delta string"
+MARK_SCHEMA = "cutoff timestamp"
 
 
 class IncrementalLoad:
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str] | str,
-                 time_col: str = "ingested_at"):
-        self.spark, self.root = spark, root.rstrip("/")
-        self.keys, self.time_col = keys, time_col
-
-    @property
-    def marks_path(self) -> str:
-        return f"{self.root}/_marks"
+    """Loads a source into ``table``, with its marks kept under ``root``."""
 
-    def marks(self) -> DataFrame:
-        return commit_log(self.spark, self.root, "_marks", MARK_SCHEMA)
+    def __init__(self, spark: SparkSession, root: str, table: KeyedTable, time_col: str = "ingested_at"):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.table, self.time_col = table, time_col
 
     def high_water_mark(self) -> dt.datetime | None:
         """The last committed cut-off, as an aware UTC datetime (None before any run)."""
-        mark = self.marks().agg(F.max("cutoff")).collect()[0][0]
+        marks = commit_log(self.spark, self.root, "marks", MARK_SCHEMA)
+        mark = marks.agg(F.max("cutoff")).collect()[0][0]
         if mark is not None and mark.tzinfo is None:
             mark = mark.astimezone(dt.timezone.utc)
         return mark
 
-    def _window(self, source: DataFrame, mark, cutoff) -> DataFrame:
-        cond = F.col(self.time_col) <= F.lit(cutoff)
-        if mark is not None:
-            cond = cond & (F.col(self.time_col) > F.lit(mark))
-        return source.where(cond)
-
-    def _commit(self, marks: list[tuple]) -> None:
-        self.spark.createDataFrame(marks, MARK_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.marks_path)
-
-    def write_delta(self, source: DataFrame, cutoff: dt.datetime) -> str:
-        """Write the run's rows to a new delta folder without committing it."""
-        delta = f"{self.root}/deltas/run-{uuid.uuid4().hex}"
-        self._window(source, self.high_water_mark(), cutoff).write.parquet(delta)
-        return delta
-
-    def run(self, source: DataFrame, cutoff: dt.datetime) -> None:
-        """Load rows received after the mark and at or before ``cutoff``, then commit."""
-        delta = self.write_delta(source, cutoff)
-        self._commit([(cutoff, delta)])
-
-    def backfill_daily(self, source: DataFrame, first: dt.datetime, last: dt.datetime) -> None:
-        """Run the daily cut-offs (UTC midnights) from ``first`` to ``last`` in one pass,
-        as if each day's run had been made in turn.
-
-        A row belongs to the run of the first midnight at or after its time,
-        computed per row in constant time; one job writes every run's rows,
-        tagged with their run, then all marks are committed.
-        """
+    def pending(self, source: DataFrame, cutoff: dt.datetime) -> DataFrame:
+        """The rows that a run with this cut-off takes."""
+        rows = source.where(F.col(self.time_col) <= F.lit(cutoff))
         mark = self.high_water_mark()
-        day = dt.timedelta(days=1)
-        cutoffs, c = [], first
-        while c <= last:
-            if mark is None or c > mark:
-                cutoffs.append(c)
-            c += day
-        if not cutoffs:
-            return
-        rows = self._window(source, mark, cutoffs[-1])
-        micros_per_day = 86_400_000_000
-        run_day = F.ceil(F.unix_micros(F.col(self.time_col)) / micros_per_day)
-        delta = f"{self.root}/deltas/backfill-{uuid.uuid4().hex}"
-        # The run is kept as a column: the whole backfill commits at once, so
-        # splitting it into a folder per run would only add small files.
-        rows.withColumn("run_day", run_day.cast("bigint")).write.parquet(delta)
-        # One commit for the whole backfill: every run's mark names the folder.
-        self._commit([(c, delta) for c in cutoffs])
-
-    def table(self, schema) -> DataFrame:
-        """The loaded table: latest version per key over committed deltas.
+        return rows if mark is None else rows.where(F.col(self.time_col) > F.lit(mark))
 
-        A committed delta that is missing or lacks a column is an error.
-        """
-        deltas = [r["delta"] for r in self.marks().select("delta").distinct().collect()]
-        frames = [self.spark.read.parquet(d).select(*schema.fieldNames()) for d in deltas]
-        if not frames:
-            return self.spark.createDataFrame([], schema)
-        union = frames[0]
-        for f in frames[1:]:
-            union = union.unionByName(f)
-        return merge_latest(None, union, self.keys, self.time_col)
+    def run(self, source: DataFrame, cutoff: dt.datetime) -> None:
+        self.table.merge(self.pending(source, cutoff))
+        self.spark.createDataFrame([(cutoff,)], MARK_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{self.root}/marks")

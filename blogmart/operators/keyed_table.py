@@ -1,0 +1,85 @@
+"""Tables with one row per key, merged by rewriting only the parts that change.
+
+Rows are split into parts by a hash of their key.  A merge first compares the
+delivery with the stored keys and times alone, so rows that bring nothing newer
+go at once: merging a delivery again writes nothing.  Then it rewrites the parts
+that hold a changed key, in a new folder, and appends their paths to a commit
+log.  Parts without changes keep their files.  A merge that stops before its log
+entry leaves the table as it was.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from blogmart.operators.versions import latest_by_key
+from blogmart.sources.files import commit_log
+
+_LOG_SCHEMA = "version long, part int, parts int, path string"
+
+
+class KeyedTable:
+    """``schema`` rows, one per ``key``, in the version with the greatest ``order_col``.
+
+    ``parts`` is fixed when the table is made; choose it so that one part fits a
+    task.  ``latest`` picks one row per key within a delivery, for tables in which
+    different rows may share a key and a time.  One merge runs at a time.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: str,
+                 order_col: str = "ingested_at", parts: int = 16,
+                 latest: Callable[[DataFrame], DataFrame] | None = None):
+        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+        self.key, self.order_col, self.parts = key, order_col, parts
+        self.latest = latest or (lambda rows: latest_by_key(rows, key, order_col))
+        self._committed()  # starts the log before any part is written
+
+    def _committed(self) -> dict[int, tuple[int, str]]:
+        """Version and folder of every part."""
+        log = commit_log(self.spark, self.root, "_log", _LOG_SCHEMA)
+        rows = log.groupBy("part").agg(F.max(F.struct("version", "path", "parts")).alias("last")) \
+            .select("part", "last.*").collect()
+        if any(row["parts"] != self.parts for row in rows):
+            raise ValueError(f"{self.root} has {rows[0]['parts']} parts, not {self.parts}")
+        return {row["part"]: (row["version"], row["path"]) for row in rows}
+
+    def _read(self, paths: Iterable[str]) -> DataFrame:
+        paths = list(paths)
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def current(self) -> DataFrame:
+        return self._read(path for _, path in self._committed().values())
+
+    def merge(self, delivery: DataFrame) -> DataFrame:
+        """Merge a delivery and return its rows that changed the table."""
+        committed = self._committed()
+        version = 1 + max((version for version, _ in committed.values()), default=0)
+        folder = f"{self.root}/v={version:06d}-{uuid.uuid4().hex[:8]}"
+        names = self.schema.fieldNames()
+        stored = self._read(path for _, path in committed.values()).select(
+            F.col(self.key).alias("_key"), F.col(self.order_col).alias("_stored"))
+        part = F.pmod(F.xxhash64(self.key), F.lit(self.parts)).cast("int")
+        newer = self.latest(delivery.select(*names)) \
+            .join(stored, F.col(self.key).eqNullSafe(F.col("_key")), "left") \
+            .where(~F.coalesce(F.col(self.order_col) <= F.col("_stored"), F.lit(False)))
+        newer.select(*names, part.alias("_part")).write.parquet(f"{folder}/changes")
+        parts = self.spark.read.schema("_part int").parquet(f"{folder}/changes")
+        touched = [row["_part"] for row in parts.distinct().collect()]
+        changed = self._read([f"{folder}/changes"])
+        if touched:
+            replaced = changed.select(F.col(self.key).alias("_key"))
+            kept = self._read(committed[p][1] for p in touched if p in committed).join(
+                replaced, F.col(self.key).eqNullSafe(F.col("_key")), "left_anti")
+            kept.unionByName(changed).withColumn("_part", part).repartition("_part") \
+                .write.partitionBy("_part").parquet(f"{folder}/rows")
+            self.spark.createDataFrame(
+                [(version, p, self.parts, f"{folder}/rows/_part={p}") for p in touched],
+                _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_log")
+        return changed

@@ -1,35 +1,46 @@
-"""Upserts, history and incremental loads of the exports into keyed tables.
+"""Upserts and history of the exports in keyed tables.
 
-Deliveries are the rows received on one UTC day.  Because the merge keeps the
-greatest ``ingested_at`` per key, merging the deliveries day by day equals
-merging them all in one pass, and merging a delivery again is a no-op; the
-jobs below merge the backlog in one pass, then replay the last delivery to
-show that it changes nothing.
+A delivery is the rows received on one UTC day.  Because a merge keeps the
+greatest ``ingested_at`` per key, several days merged together give the same
+table as one after the other.  The jobs below therefore take the backlog as one
+delivery and the latest days one at a time, as a daily run does.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blogmart.functions import dates
 from blogmart.operators import merge
+from blogmart.operators.keyed_table import KeyedTable
 from blogmart.plans.blog import Blog
 from blogmart.plans.text_jobs import current_author_records
 from blogmart.session import new_run_folder
 
 
-def last_delivery(df: DataFrame) -> DataFrame:
-    """Rows of the latest UTC day of ``ingested_at``."""
+def last_days(source: DataFrame, count: int = 2) -> list:
+    """The latest ``count`` UTC days on which rows were received, oldest first."""
+    days = source.select(dates.utc_date(F.col("ingested_at")).alias("day")).distinct()
+    return sorted(row["day"] for row in days.orderBy(F.desc("day")).limit(count).collect())
+
+
+def deliveries(source: DataFrame, days: list) -> Iterator[DataFrame]:
+    """The rows received before the first of ``days``, then those up to the day before
+    the next one, and at the end all that came since the last."""
     day = dates.utc_date(F.col("ingested_at"))
-    last = df.agg(F.max(day)).collect()[0][0]
-    return df.where(day == F.lit(last))
+    for start, end in zip([None, *days], [*days, None]):
+        rows = source if start is None else source.where(day >= F.lit(start))
+        yield rows if end is None else rows.where(day < F.lit(end))
 
 
 def _upsert(spark: SparkSession, source: DataFrame, key: str, name: str) -> DataFrame:
-    table = merge.SnapshotTable(spark, new_run_folder(spark, name))
-    merge.merge_into(table, source, key)
-    return merge.merge_into(table, last_delivery(source), key)
+    table = KeyedTable(spark, new_run_folder(spark, name), source.schema, key)
+    for delivery in deliveries(source, last_days(source)):
+        table.merge(delivery)
+    return table.current()
 
 
 def comments_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

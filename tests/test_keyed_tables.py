@@ -1,0 +1,113 @@
+"""Keyed tables, incremental loads and review updates on small made-up deliveries."""
+
+import datetime as dt
+import os
+
+import pytest
+from pyspark.sql import functions as F
+
+from blogmart.operators import sentiment
+from blogmart.operators.incremental import IncrementalLoad
+from blogmart.operators.keyed_table import KeyedTable
+from blogmart.plans.review_updates import ReviewTable
+from blogmart.sources.files import LogMissing
+from blogmart.sources.tables import BLOG_AUTHORS, BLOG_COMMENTS
+
+UTC = dt.timezone.utc
+
+
+def at(day, hour=0):
+    return dt.datetime(2023, 1, day, hour, tzinfo=UTC)
+
+
+def rows_of(spark, *rows):
+    return spark.createDataFrame(rows, "k long, v string, ingested_at timestamp")
+
+
+def files_in(root):
+    return {os.path.join(folder, name) for folder, _, names in os.walk(root)
+            for name in names if name.endswith(".parquet")}
+
+
+def values(table):
+    return sorted((r["k"], r["v"]) for r in table.current().collect())
+
+
+@pytest.fixture
+def table(spark, scratch):
+    return KeyedTable(spark, os.path.join(scratch, "table"), rows_of(spark, (1, "", at(1))).schema, "k", parts=8)
+
+
+def test_merge_rewrites_only_parts_that_change(spark, table):
+    table.merge(rows_of(spark, *[(k, "old", at(1)) for k in range(40)], (7, "older", dt.datetime(2022, 1, 1))))
+    before = set(table.current().inputFiles())
+    delivery = rows_of(spark, (3, "new", at(2)), (4, "late", dt.datetime(2022, 1, 1)), (99, "first", at(2)))
+    assert sorted(r["k"] for r in table.merge(delivery).collect()) == [3, 99]
+    after = set(table.current().inputFiles())
+    assert len(before) == 8 and 6 <= len(before & after) < 8
+    expected = sorted([(k, "new" if k == 3 else "old") for k in range(40)] + [(99, "first")])
+    assert values(table) == expected
+    assert table.merge(delivery).count() == 0
+    assert set(table.current().inputFiles()) == after and values(table) == expected
+
+
+def test_lost_log_and_lost_part_stop_the_job(spark, table, scratch):
+    assert table.current().count() == 0
+    table.merge(rows_of(spark, (1, "a", at(1))))
+    with pytest.raises(ValueError, match="8 parts"):
+        KeyedTable(spark, table.root, table.schema, "k", parts=4)
+    # A log that names a part which is gone, and data without a log, made up for the test.
+    log = spark.createDataFrame([(9, 0, 8, f"{table.root}/gone")], "version long, part int, parts int, path string")
+    log.write.mode("append").parquet(f"{table.root}/_log")
+    with pytest.raises(Exception, match="gone"):
+        table.current()
+    rows_of(spark, (1, "a", at(1))).write.parquet(os.path.join(scratch, "lost", "v=000001-x"))
+    with pytest.raises(LogMissing):
+        KeyedTable(spark, os.path.join(scratch, "lost"), table.schema, "k")
+
+
+def test_incremental_load_survives_a_stopped_run(spark, table, scratch):
+    source = rows_of(spark, (1, "a", at(1, 5)), (2, "b", at(1, 23)), (3, "c", at(2)), (1, "a2", at(3, 12)),
+                     (5, "e", at(3, 13)), (4, "d", at(4, 1)))
+    load = IncrementalLoad(spark, os.path.join(scratch, "load"), table)
+    load.run(source, at(2))
+    assert values(table) == [(1, "a"), (2, "b"), (3, "c")] and load.high_water_mark() == at(2)
+    # The stopped run merges one of its two rows and commits no mark.
+    table.merge(load.pending(source, at(4)).where(F.col("k") == 1))
+    assert load.high_water_mark() == at(2)
+    load.run(source, at(4))
+    assert values(table) == [(1, "a2"), (2, "b"), (3, "c"), (5, "e")]
+    load.run(source, at(5))
+    assert values(table) == [(1, "a2"), (2, "b"), (3, "c"), (4, "d"), (5, "e")]
+
+
+def test_reviews_follow_comments_and_authors(spark, scratch):
+    model = sentiment.load_model(spark.createDataFrame([("good", 2.0)], "token string, valence double"),
+                                 spark.createDataFrame([("not", "negator")], "token string, role string"))
+    table = ReviewTable(spark, os.path.join(scratch, "reviews"), model, parts=4)
+
+    def comments(*rows):
+        return spark.createDataFrame([(i, 1, text, author, None, None, t) for i, text, author, t in rows], BLOG_COMMENTS)
+
+    def authors(*rows):
+        return spark.createDataFrame([(i, name, None, None, None, None, t) for i, name, t in rows], BLOG_AUTHORS)
+
+    def reviews():
+        return sorted((r["comment_id"], r["author"], r["content"], r["sentiment"]) for r in table.current().collect())
+
+    first = (comments((1, "Good", "7", at(1)), (2, "Good", "8", at(1)), (3, "x", "07", at(1)), (4, None, "7", at(1))),
+             authors((7, "Ash", at(1))))
+    table.apply(*first)
+    assert reviews() == [("1", "Ash", "good", "POSITIVE")]
+    # Author 8 turns up after their comment, and author 7 gets another name.
+    table.apply(comments(), authors((8, "Blair", at(2)), (7, "Ashe", at(2))))
+    assert reviews() == [("1", "Ashe", "good", "POSITIVE"), ("2", "Blair", "good", "POSITIVE")]
+    # One comment is edited, one loses its text, one gains it.
+    last = comments((1, "not good", "7", at(3)), (2, None, "8", at(3)), (4, "hm", "7", at(3))), authors()
+    table.apply(*last)
+    expected = [("1", "Ashe", "not good", "NEGATIVE"), ("4", "Ashe", "hm", "NEUTRAL")]
+    assert reviews() == expected
+    before = files_in(table.reviews.root + "/_log")
+    table.apply(*first)
+    table.apply(*last)
+    assert reviews() == expected and files_in(table.reviews.root + "/_log") == before

@@ -159,71 +159,6 @@ def test_star_tables_from_csv_exports(spark, exports, scratch):
         assert from_csv == from_parquet, name
 
 
-def test_incremental_load_survives_a_stopped_run(spark, scratch):
-    import datetime as dt
-
-    from blogmart.operators.incremental import IncrementalLoad
-    utc = dt.timezone.utc
-    # Made-up deliveries over four days; comment 1 gets a new version on day 3.
-    rows = [(1, "a", dt.datetime(2023, 1, 1, 5, tzinfo=utc)),
-            (2, "b", dt.datetime(2023, 1, 1, 23, 59, tzinfo=utc)),
-            (3, "c", dt.datetime(2023, 1, 2, 0, 0, tzinfo=utc)),
-            (1, "a2", dt.datetime(2023, 1, 3, 12, tzinfo=utc)),
-            (4, "d", dt.datetime(2023, 1, 4, 1, tzinfo=utc))]
-    source = spark.createDataFrame(rows, "comment_id long, content string, ingested_at timestamp")
-    load = IncrementalLoad(spark, os.path.join(scratch, "inc"), "comment_id")
-    day = dt.timedelta(days=1)
-    first = dt.datetime(2023, 1, 2, tzinfo=utc)
-    load.backfill_daily(source, first, first + day)
-    load.write_delta(source.where(F.col("comment_id") == 1), first + 2 * day)
-    load.run(source, first + 2 * day)
-    load.backfill_daily(source, first + 3 * day, first + 3 * day)
-    got = sorted((r["comment_id"], r["content"]) for r in load.table(source.schema).collect())
-    assert got == [(1, "a2"), (2, "b"), (3, "c"), (4, "d")]
-    assert load.high_water_mark() == first + 3 * day
-
-
-def test_snapshot_commit_log_and_idempotent_merge(spark, scratch):
-    from blogmart.operators import merge
-    root = os.path.join(scratch, "snap")
-    table = merge.SnapshotTable(spark, root)
-    assert table.current() is None
-    schema = "k long, v string, ingested_at timestamp"
-    base = spark.createDataFrame([(1, "a", None), (2, "b", None)], schema).withColumn(
-        "ingested_at", F.to_timestamp(F.lit("2023-01-01 00:00:00")))
-    merge.merge_into(table, base, "k")
-    # A folder written without its commit record, as a stopped write leaves it, is not read.
-    spark.createDataFrame([(9, "z", None)], schema).write.parquet(os.path.join(root, "v=000099-x"))
-    delivery = base.where(F.col("k") == 2).withColumn("v", F.lit("b2")).withColumn(
-        "ingested_at", F.to_timestamp(F.lit("2023-01-02 00:00:00")))
-    once = sorted(tuple(r)[:2] for r in merge.merge_into(table, delivery, "k").collect())
-    twice = sorted(tuple(r)[:2] for r in merge.merge_into(table, delivery, "k").collect())
-    assert once == twice == [(1, "a"), (2, "b2")]
-
-
-def test_lost_commit_log_stops_a_merge(spark, scratch):
-    from blogmart.operators import merge
-    root = os.path.join(scratch, "lost")
-    rows = spark.range(3).withColumn("ingested_at", F.current_timestamp())
-    # A data folder whose log is gone, made up for the test.
-    rows.write.parquet(os.path.join(root, "v=000001-x"))
-    with pytest.raises(files.LogMissing):
-        merge.merge_into(merge.SnapshotTable(spark, root), rows, "id")
-
-
-def test_committed_delta_must_be_complete(spark, scratch):
-    import datetime as dt
-
-    from blogmart.operators.incremental import IncrementalLoad
-    root = os.path.join(scratch, "delta")
-    source = spark.range(3).withColumn("ingested_at", F.lit(dt.datetime(2023, 1, 1)))
-    load = IncrementalLoad(spark, root, "id")
-    load.run(source, dt.datetime(2023, 1, 2))
-    wider = source.withColumn("content", F.lit("x")).schema
-    with pytest.raises(Exception, match="content"):
-        load.table(wider)
-
-
 def test_refresh_with_the_callers_own_analyser(spark, exports, scratch):
     staging = os.path.join(scratch, "staging")
     db, loc = "blogmart_test_analyser", os.path.join(scratch, "wh")

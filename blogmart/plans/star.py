@@ -26,6 +26,7 @@ from blogmart.operators import sentiment
 from blogmart.operators.custom_scorer import apply_scorer
 from blogmart.operators.merge import SnapshotTable
 from blogmart.operators.sizing import spread_scan
+from blogmart.plans import sql_fragments as q
 from blogmart.session import new_run_folder
 from blogmart.sources import files, tables
 
@@ -286,3 +287,38 @@ WHERE c.author IS NOT NULL AND c.content IS NOT NULL
 LOWERCASE_CONTENT_SQL = """
 SELECT CAST(comment_id AS VARCHAR) AS comment_id, lower(content) AS content FROM blog_comments
 """
+
+AUTHOR_DIMENSION_SQL = """
+SELECT CAST(author_id AS VARCHAR) AS author_id, author, meibi, meibx FROM blog_authors
+"""
+
+WORD_COUNT_FACT_SQL = """
+SELECT CAST(author_id AS VARCHAR) AS author_id, author, word_count_stopwords, word_count_nostopwords
+FROM blog_authors
+"""
+
+POSTS_DIMENSION_SQL = """
+SELECT CAST(post_id AS VARCHAR) AS post_id, title, blogger_name, CAST(blogger_id AS VARCHAR) AS blogger_id,
+       number_of_comments, content, url, date, number_of_retrieved_comments
+FROM blog_posts
+"""
+
+COMMENTS_DIMENSION_SQL = """
+SELECT CAST(comment_id AS VARCHAR) AS comment_id, CAST(post_id AS VARCHAR) AS post_id, content, author,
+       date, vote
+FROM blog_comments
+"""
+
+COMMENT_AUTHOR_JOIN_SQL = """
+SELECT c.comment_id, c.author AS comment_author, a.author_id, a.author AS author_name
+FROM blog_comments c JOIN blog_authors a ON CAST(a.author_id AS VARCHAR) = c.author
+"""
+
+COMMENT_AUTHOR_NAME_MATCH_SQL = f"""
+WITH {q.sentiment_ctes('blog_comments')}
+SELECT CAST(a.author_id AS VARCHAR) AS author_id, a.author, CAST(c.post_id AS VARCHAR) AS post_id,
+       CAST(c.comment_id AS VARCHAR) AS comment_id, c.date, lower(c.content) AS content,
+       s.label AS sentiment
+FROM blog_comments c JOIN blog_authors a ON a.author = c.author
+JOIN text_sentiment s ON s.t = lower(c.content)
+"""

@@ -148,6 +148,13 @@ def test_page_rank_against_power_iteration(spark):
     assert sum(got.values()) == pytest.approx(1.0)
 
 
+def test_unsettled_ranks_are_an_error(spark):
+    nodes = spark.createDataFrame([(1,), (2,), (3,)], "id long")
+    edges = spark.createDataFrame([(1, 2, 1.0), (2, 1, 1.0), (3, 1, 1.0)], "src long, dst long, weight double")
+    with pytest.raises(RuntimeError, match="after 2 steps"):
+        page_rank(nodes, edges, max_iterations=2, block=2)
+
+
 def test_h_index_against_brute_force(spark):
     rng = random.Random(9)
     rows = [(g, rng.random() * 30) for g in range(6) for _ in range(rng.randint(1, 40))]

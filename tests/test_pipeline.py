@@ -172,3 +172,15 @@ def test_refresh_with_the_callers_own_analyser(spark, exports, scratch):
     assert profile["comments"]["n_rows"] == len(COMMENTS)
     assert profile["comments"]["n_distinct_rows"] == len(COMMENTS) - 1
     assert profile["comments"]["n_null_cells"] == 2
+
+
+def test_validation_splits_clean_rows_from_failing_ones(spark, scratch):
+    from blogmart.operators import validation
+    path = os.path.join(scratch, "validated")
+    rows = spark.createDataFrame([(1, "a"), (2, None), (3, "b"), (3, "b"), (-4, None)], "id long, text string")
+    rules = {"no_text": F.col("text").isNull(), "negative": F.col("id") < 0}
+    validation.write_validated(validation.with_broken_rules(rows, rules), path)
+    clean = validation.read_clean(spark, path)
+    assert clean.columns == rows.columns and sorted(map(tuple, clean.collect())) == [(1, "a"), (3, "b"), (3, "b")]
+    failing = {r["id"]: r["rules"] for r in validation.read_quarantine(spark, path).collect()}
+    assert failing == {2: ["no_text"], -4: ["no_text", "negative"]}

@@ -25,6 +25,10 @@ WOMEN = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "Госпожа")
 
 _TITLE = "|".join(MEN + WOMEN)
 _NAME = r"\p{Lu}[\p{L}'’-]{1,30}"
+#: What stands between the word that introduces a secret and the secret.
+_ASSIGNED = r"[\"']? ?[=:] ?"
+#: A secret in quotes reaches to the closing one and may hold spaces.
+_QUOTED = r"""\"(?:[^\"\\\n]|\\.){6,}+(?=\")|'(?:[^'\\\n]|\\.){6,}+(?=')"""
 #: One alternative per kind of value.  Each begins with what few places in a text can
 #: match, and no run of letters is read twice.  Groups 1 to 3 belong to names: the form of
 #: address before a first name or only name, whether another name follows, and the form of
@@ -34,17 +38,17 @@ PATTERN = "|".join([
     r"(?=[\d(+])(?:"
     r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)"
     r"|(?<!\d)\d{4}([ -]?)\d{4}\4\d{4}\4\d{4}(?!\d)"
-    r"|(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]?\d{4}(?!\d))",
+    r"|(?<![\w+])(?:(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})|\(\d{2,4}\))[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{4}(?!\d))",
     r"AKIA[0-9A-Z]{16}\b",
-    r"password ?[=:] ?[^\s\"']{6,64}",
-    r"token ?[=:] ?[\"']?[0-9A-Za-z_-]{16,128}",
+    rf"(?i:password){_ASSIGNED}(?:{_QUOTED}|[\"']?(?:[^\s\"']|(?<=\w)[\"'](?=\w)){{6,}}+)",
+    rf"(?i:token){_ASSIGNED}[\"']?(?:[\w~+/=-]|[.:%](?=\w)){{16,}}+",
     r"[\w.+-](?<![\w.+-]{2})[\w.+-]{0,63}+@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}\b",
 ])
 #: A character or word that every value has in or before it; most texts have none, and
 #: are done after this quick look.
 TRIGGER = rf"[0-9@=:]|(?=[A{''.join(sorted({title[0] for title in MEN + WOMEN}))}])(?:AKIA|{_TITLE})"
 #: What stays of a secret: the word that introduces it.
-_SECRET_START = r"^(?:AKIA|(?:password|token) ?[=:] ?[\"']?)"
+_SECRET_START = rf"^(?:AKIA|(?i:password|token){_ASSIGNED}[\"']?)"
 
 
 def _let(value: Column, body) -> Column:
@@ -56,6 +60,7 @@ def _kind(value: Column, title: Column, followed: Column, second_title: Column)
     gender = F.when(F.coalesce(F.nullif(title, F.lit("")), second_title).isin(*MEN), "man").otherwise("woman")
     role = F.when((second_title == "") & (followed != ""), "given").otherwise("family")
     return (F.when((title != "") | (second_title != ""), F.concat_ws(" ", role, gender))
+            .when(value.rlike(rf"^(?i:password|token){_ASSIGNED}"), "secret")
             .when(value.contains("@"), "email")
             .when(value.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), "ip")
             .when(value.rlike(r"^\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}$"), "card")
@@ -92,14 +97,14 @@ def _byte(stream: Column, i: Column) -> Column:
 
 def _same_shape(value: Column, stream: Column) -> Column:
     """Letters for letters and digits for digits; hexadecimal text stays hexadecimal."""
-    letters = F.when(value.rlike("^[0-9a-f]+$"), 6).otherwise(26)
-
-    def other(char: Column, i: Column) -> Column:
+    def other(char: Column, i: Column, letters: Column) -> Column:
         byte = _byte(stream, i)
         return (F.when(char.rlike("[0-9]"), F.pmod(byte, F.lit(10)).cast("string"))
                 .when(char.rlike(r"\p{Lu}"), F.char(F.pmod(byte, letters) + 65))
                 .when(char.rlike(r"\p{L}"), F.char(F.pmod(byte, letters) + 97)).otherwise(char))
-    return F.array_join(F.transform(F.split(value, ""), other), "")
+    return _let(value, lambda whole: _let(
+        F.when(whole.rlike("^[0-9a-f]+$"), 6).otherwise(26), lambda letters: F.array_join(
+            F.transform(F.split(whole, ""), lambda char, i: other(char, i, letters)), "")))
 
 
 def _name(identity: Column, kind: Column, stream: Column) -> Column:

@@ -124,6 +124,21 @@ def test_surrogates(spark):
     assert re.search(r"Mr [A-Z][a-z]+o [A-Z][a-z]+er met Mrs [A-Z]+", everything)
 
 
+def test_whole_secrets_and_compact_phone_numbers(spark):
+    # All secrets and numbers are made up for this test.
+    part = "Zq7" * 100
+    secrets = [f'TOKEN = "{part}"', f"token: {part}.{part}-x.{part}_y", f"Password={part}", "PASSWORD: p@Zq7Zq7", "token=Zq7/Zq7+Zq7Zq7Zq7Zq7==",
+               'password = "Zq7Zq7 Zq7Zq7"', '"password":"Zq7Zq7"', "token: " + "Zq7" * 20_000]
+    phones = ["+12025550123", "(202)555-0123", "(202)5550123", "+1(202)5550123"]
+    texts = [f"See {value}, then go. Tokens: 12 of 2025" for value in secrets + phones]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r["doc_id"]: r["text"] for r in pii.replace_personal_data(docs, "key").collect()}
+    for i, text in enumerate(texts):
+        assert "Zq7Zq7" not in found[i] and "555" not in found[i]
+        assert re.sub("[A-Za-z]", "a", re.sub("[0-9]", "0", found[i])) == re.sub("[A-Za-z]", "a", re.sub("[0-9]", "0", text))
+        assert found[i].startswith(re.match(r"See (\W*(?i:token|password)\W+)?", text)[0]) and found[i].endswith(", then go. Tokens: 12 of 2025")
+
+
 def test_text_measures_and_cutoffs(spark, docs):
     for row in quality_rules.text_measures(docs, "text").collect():
         w = words(row["text"])

@@ -1,8 +1,8 @@
 """Personal data replaced by surrogates that keep type, format and identity.
 
-E-mail addresses, phone and card numbers, IP addresses, access keys, passwords
-and names after a form of address are found by one pattern.  Every distinct
-value gets a replacement derived from a secret key: letters stay letters and
+E-mail addresses, phone and card numbers, IP addresses, access keys and passwords
+are found by one pattern.  Names are learnt after a form of address; then every
+capitalised mention of them in the same text counts.  Every distinct value gets a replacement derived from a secret key: letters stay letters and
 digits digits, card numbers keep their check-digit status, names keep gender,
 script and case.  The same value gets the same surrogate everywhere.  All
 surrogates are then checked against each other and against the real values;
@@ -24,29 +24,35 @@ MEN = ("Mr", "Herr", "Monsieur", "Señor", "Господин")
 WOMEN = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "Госпожа")
 
 _TITLE = "|".join(MEN + WOMEN)
-_NAME = r"\p{Lu}[\p{L}'’-]{1,30}"
+_NAME = r"\p{Lu}[\p{L}\p{M}'’-]++"
+#: One or two names after a form of address.  Groups: the form, the first and the second name.
+ADDRESSED = (rf"(?=[{''.join(sorted({title[0] for title in MEN + WOMEN}))}])(?<![\p{{L}}\p{{M}}])({_TITLE})\.? "
+             rf"({_NAME})(?: (?!(?:{_TITLE})\.? )({_NAME}))?")
 #: What stands between the word that introduces a secret and the secret.
 _ASSIGNED = r"[\"']? ?[=:] ?"
+#: A letter of a word; "MyToken = " ends the word before the secret's introduction.
+_LETTER = rf"(?:(?!AKIA|(?i:token|password){_ASSIGNED})[\p{{L}}\p{{M}}])"
+#: A word that can be a name or a part of one: "Jean", "Pierre" and "un" in "Jean-Pierre" and
+#: "Jong-un", but not the end of "Smith's" or "Smith'll".
+WORD = (rf"(?<![\p{{L}}\p{{M}}])(?:\p{{Lu}}{_LETTER}++|(?<=[\p{{L}}\p{{M}}]-){_LETTER}{{2,}}+"
+        rf"|(?<=[\p{{L}}\p{{M}}]['’]){_LETTER}{{3,}}+)")
 #: A secret in quotes reaches to the closing one and may hold spaces.
 _QUOTED = r"""\"(?:[^\"\\\n]|\\.){6,}+(?=\")|'(?:[^'\\\n]|\\.){6,}+(?=')"""
 #: One alternative per kind of value.  Each begins with what few places in a text can
-#: match, and no run of letters is read twice.  Groups 1 to 3 belong to names: the form of
-#: address before a first name or only name, whether another name follows, and the form of
-#: address before a second name.
+#: match, and no run of letters is read twice.
 PATTERN = "|".join([
-    rf"(?=\p{{Lu}})(?:(?<=\b({_TITLE})\.? ){_NAME}(?=( {_NAME})?)|(?<=\b({_TITLE})\.? {_NAME} ){_NAME})",
     r"(?=[\d(+])(?:"
     r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)"
-    r"|(?<!\d)\d{4}([ -]?)\d{4}\4\d{4}\4\d{4}(?!\d)"
+    r"|(?<!\d)\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\d)"
     r"|(?<![\w+])(?:(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})|\(\d{2,4}\))[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{4}(?!\d))",
     r"AKIA[0-9A-Z]{16}\b",
     rf"(?i:password){_ASSIGNED}(?:{_QUOTED}|[\"']?(?:[^\s\"']|(?<=\w)[\"'](?=\w)){{6,}}+)",
     rf"(?i:token){_ASSIGNED}[\"']?(?:[\w~+/=-]|[.:%](?=\w)){{16,}}+",
     r"[\w.+-](?<![\w.+-]{2})[\w.+-]{0,63}+@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}\b",
 ])
-#: A character or word that every value has in or before it; most texts have none, and
-#: are done after this quick look.
-TRIGGER = rf"[0-9@=:]|(?=[A{''.join(sorted({title[0] for title in MEN + WOMEN}))}])(?:AKIA|{_TITLE})"
+#: A character or word that every value has in it; most texts have none, and are done
+#: after this quick look.
+TRIGGER = "[0-9@=:]|AKIA"
 #: What stays of a secret: the word that introduces it.
 _SECRET_START = rf"^(?:AKIA|(?i:password|token){_ASSIGNED}[\"']?)"
 
@@ -56,15 +62,14 @@ def _let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _kind(value: Column, title: Column, followed: Column, second_title: Column) -> Column:
-    gender = F.when(F.coalesce(F.nullif(title, F.lit("")), second_title).isin(*MEN), "man").otherwise("woman")
-    role = F.when((second_title == "") & (followed != ""), "given").otherwise("family")
-    return (F.when((title != "") | (second_title != ""), F.concat_ws(" ", role, gender))
-            .when(value.rlike(rf"^(?i:password|token){_ASSIGNED}"), "secret")
+def _kind(value: Column) -> Column:
+    """The kind of a value; null for a word, which is a name only if its text says so."""
+    return (F.when(value.rlike(rf"^(?i:password|token){_ASSIGNED}"), "secret")
             .when(value.contains("@"), "email")
             .when(value.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), "ip")
             .when(value.rlike(r"^\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}$"), "card")
-            .when(value.rlike(r"^\+?[\d ().-]+$"), "phone").otherwise("secret"))
+            .when(value.rlike(r"^\+?[\d ().-]+$"), "phone")
+            .when(~value.rlike(r"^AKIA[0-9A-Z]{16}$"), F.lit(None)).otherwise("secret"))
 
 
 def _identity(kind: Column, value: Column) -> Column:
@@ -73,16 +78,54 @@ def _identity(kind: Column, value: Column) -> Column:
             .when(kind.isin("secret", "ip"), value).otherwise(F.lower(value)))
 
 
+def _has_names(text: Column) -> Column:
+    return text.rlike(ADDRESSED)
+
+
+def _pattern(text: Column) -> Column:
+    """What to look for in a text: words matter only where people are addressed."""
+    return F.when(_has_names(text), f"{PATTERN}|{WORD}").otherwise(PATTERN)
+
+
 def found_values(text: Column) -> Column:
-    """The personal values of a text in order, each with ``kind``, ``identity`` and ``value``."""
-    values, titles, followed, seconds = (
-        F.regexp_extract_all(text, F.lit(PATTERN), F.lit(group)) for group in range(4))
-    zipped = F.arrays_zip(values.alias("value"), titles.alias("title"), followed.alias("followed"),
-                          seconds.alias("second"))
-    return F.transform(zipped, lambda x: _let(
-        _kind(x["value"], x["title"], x["followed"], x["second"]),
-        lambda kind: F.struct(kind.alias("kind"), _identity(kind, x["value"]).alias("identity"),
-                              x["value"].alias("value"))))
+    """The personal values and possible names of a text in order, each with ``kind``,
+    ``identity`` and ``value``."""
+    return F.transform(F.regexp_extract_all(text, _pattern(text), F.lit(0)), lambda value: _let(
+        _kind(value), lambda kind: F.struct(kind.alias("kind"), _identity(kind, value).alias("identity"),
+                                            value.alias("value"))))
+
+
+def addressed_names(text: Column) -> Column:
+    """The words of all names after a form of address, in order, each with ``kind`` and ``identity``."""
+    titles, firsts, seconds = (F.regexp_extract_all(text, F.lit(ADDRESSED), F.lit(group)) for group in (1, 2, 3))
+
+    def parts(name: Column, kind: Column) -> Column:
+        return F.transform(F.regexp_extract_all(name, F.lit(WORD), F.lit(0)),
+                           lambda part: F.struct(kind.alias("kind"), F.lower(part).alias("identity")))
+
+    def words(x: Column) -> Column:
+        gender = F.when(x["title"].isin(*MEN), " man").otherwise(" woman")
+        role = F.when(x["second"] != "", "given").otherwise("family")
+        return F.concat(parts(x["first"], F.concat(role, gender)), parts(x["second"], F.concat(F.lit("family"), gender)))
+    zipped = F.arrays_zip(titles.alias("title"), firsts.alias("first"), seconds.alias("second"))
+    return F.when(_has_names(text), F.flatten(F.transform(zipped, words)))
+
+
+def _values_in_texts(docs: DataFrame) -> DataFrame:
+    """(digest, place, kind, identity, value) for every distinct text of ``docs``.
+
+    A name has the kind of its first address in the text, so all its mentions there
+    agree.  Words that are no names have no kind.
+    """
+    texts = stored(docs.select(F.md5("text").alias("digest"), "text")
+                   .groupBy("digest").agg(F.first("text").alias("text"))
+                   .select("digest", found_values(F.col("text")).alias("values"),
+                           addressed_names(F.col("text")).alias("names")), "personal-values")
+    found = texts.select("digest", F.posexplode("values").alias("place", "found")).select("digest", "place", "found.*")
+    names = texts.select("digest", F.posexplode("names").alias("at", "name")) \
+        .groupBy("digest", "name.identity").agg(F.min_by("name.kind", "at").alias("kind"))
+    words = found.where("kind is null").drop("kind").join(names, ["digest", "identity"], "left")
+    return stored(found.where("kind is not null").unionByName(words), "personal-values")
 
 
 def _keyed_hex(key: str, *parts: Column) -> Column:
@@ -193,17 +236,17 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     Null, empty and other texts without personal data stay as they are.  Exact
     copies of a text look up their surrogates once.  Texts are read whole.
     """
-    has_values = F.coalesce(F.col("text").rlike(TRIGGER) & F.col("text").rlike(PATTERN), F.lit(False))
-    found = stored(docs.where(has_values).select(F.md5("text").alias("digest"), "text")
-                   .groupBy("digest").agg(F.first("text").alias("text"))
-                   .select("digest", F.posexplode(found_values(F.col("text"))).alias("place", "found"))
-                   .select("digest", "place", "found.*"), "personal-values")
-    names = distinct_surrogates(found.select("kind", "identity").distinct(), key)
-    replaced = found.join(names, ["kind", "identity"]).select("digest", "place", _in_format(
-        F.col("kind"), F.col("value"), F.col("surrogate")).alias("replacement"))
+    has_values = F.coalesce(F.col("text").rlike(TRIGGER) & F.col("text").rlike(PATTERN) | _has_names(F.col("text")),
+                            F.lit(False))
+    found = _values_in_texts(docs.where(has_values))
+    personal = found.where("kind is not null")
+    names = distinct_surrogates(personal.select("kind", "identity").distinct(), key)
+    replaced = personal.join(names, ["kind", "identity"]).select("digest", "place", _in_format(
+        F.col("kind"), F.col("value"), F.col("surrogate")).alias("replacement")) \
+        .union(found.where("kind is null").select("digest", "place", "value"))
     by_text = replaced.groupBy("digest").agg(
         F.array_sort(F.collect_list(F.struct("place", "replacement"))).alias("replacements"))
-    between = F.split("document.text", PATTERN, -1)
+    between = F.split("document.text", _pattern(F.col("document.text")), -1)
     text = F.array_join(F.flatten(F.zip_with(
         between, "replacements", lambda part, new: F.array(part, F.coalesce(new["replacement"], F.lit(""))))), "")
     changed = docs.where(has_values).select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"),

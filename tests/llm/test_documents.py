@@ -139,6 +139,23 @@ def test_whole_secrets_and_compact_phone_numbers(spark):
         assert found[i].startswith(re.match(r"See (\W*(?i:token|password)\W+)?", text)[0]) and found[i].endswith(", then go. Tokens: 12 of 2025")
 
 
+def test_every_mention_of_an_addressed_name(spark):
+    # All persons and the secret are made up for this test.
+    texts = ["Mr John Smith came. Smith left, SMITH's dog and John stayed; Smithson and Ann too.",
+             "Pierre said: Madame Jean-Pierre O'Brien, Jean-Pierre and the Brien-Lee deal.", "Smith and John are not addressed here.",
+             "Госпожа Иванова пришла. Иванова ушла.", "Herr Braun Frau Keller AccessToken = Zq7Zq7Zq7Zq7Zq7Zq7 Keller"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r["doc_id"]: r["text"] for r in pii.replace_personal_data(docs, "key").collect()}
+    john, smith = re.match(r"Mr (\w+) (\w+) came", found[0]).groups()
+    assert not {john, smith} & {"John", "Smith"}
+    assert found[0] == f"Mr {john} {smith} came. {smith} left, {smith.upper()}'s dog and {john} stayed; Smithson and Ann too."
+    jean, pierre, brien = re.search(r"Madame (\w+)-(\w+) O'(\w+),", found[1]).groups()
+    assert not {jean, pierre, brien} & {"Jean", "Pierre", "Brien"}
+    assert found[1] == f"{pierre} said: Madame {jean}-{pierre} O'{brien}, {jean}-{pierre} and the {brien}-Lee deal."
+    assert found[2] == texts[2] and re.fullmatch(r"Госпожа (?!Иванова)(\w+) пришла\. \1 ушла\.", found[3])
+    assert re.fullmatch(r"Herr (?!Braun)\w+ Frau (?!Keller)(\w+) AccessToken = (?!Zq7)\w{18} \1", found[4])
+
+
 def test_text_measures_and_cutoffs(spark, docs):
     for row in quality_rules.text_measures(docs, "text").collect():
         w = words(row["text"])

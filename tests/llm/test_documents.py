@@ -179,6 +179,26 @@ def test_licences(spark):
     assert {r["text"]: r["found"] for r in frame.select("text", licenses.licences(F.col("text")).alias("found")).collect()} == cases
 
 
+def test_common_licences_and_named_holders(spark):
+    header = "This {} is free software{} you can redistribute it and/or\nmodify it under the terms of the GNU {} License as published by\n" \
+             "the Free Software Foundation{} either version {} of the License, or\n(at your option) any later version.\n"
+    bsd = "\n".join(licenses.SENTENCES[name] for name in ("bsd-grant", "bsd-source", "bsd-binary"))
+    end = "may be used to endorse or promote products derived from this software without specific prior written permission."
+    gpl2 = header.format("program", ";", "General Public", ";", "2")
+    cases = {
+        gpl2: ["GPL-2.0-or-later"], header.format("program", ":", "General Public", ",", "3"): ["GPL-3.0-or-later"],
+        header.format("library", ";", "Lesser General Public", ";", "2.1"): ["LGPL-2.1-or-later"],
+        header.format("program", ":", "Affero General Public", ",", "3"): ["AGPL-3.0-or-later"],
+        "  GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991\n\nPreamble\n\n" + gpl2: ["GPL-2.0-only"],
+        "Licensed under the GNU Affero General Public License, version 3.": ["AGPL-3.0-only"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy": ["MPL-2.0"],
+        f"{bsd}\nNeither the name of Example Inc. nor the names of its contributors {end}": ["BSD-3-Clause"],
+        f"{bsd}\nNeither the name of Example nor the names of its contributors {end}": ["BSD-3-Clause"],
+        "Nobody licensed this version under anything.": []}
+    frame = spark.createDataFrame([(t,) for t in cases], "text string")
+    assert {r["text"]: r["found"] for r in frame.select("text", licenses.licences(F.col("text")).alias("found")).collect()} == cases
+
+
 @pytest.mark.parametrize("job, label, least", [(quality_classifier.quality_scores, "quality", 0.95),
                                                (toxicity.toxicity_scores, "toxic", 0.95)])
 def test_held_out_accuracy(spark, job, label, least):

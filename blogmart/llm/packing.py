@@ -43,10 +43,10 @@ class Tokens:
     def encode(self, text: str) -> np.ndarray:
         encoding = self.plain if re.search(r"\s\s", text) else self.single
         return np.concatenate([np.asarray(encoding.encode_ordinary(part), "<u4")
-                               for part in _parts(text)])
+                               for part in text_parts(text)])
 
 
-def _parts(text: str) -> Iterator[str]:
+def text_parts(text: str) -> Iterator[str]:
     """The text in parts of about a megabyte that can be tokenized on their own."""
     at = 0
     while len(text) - at > _LONG and (cut := _CUT.search(text, at + _LONG)):

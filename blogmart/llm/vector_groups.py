@@ -304,7 +304,8 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.95, column:
         .select("document", "node", F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("root", "node").alias("root"))
     named = F.col(f"document.`{name}`")
     first = F.min(F.struct(named.isNull().alias("unnamed"), named.alias("name"), "node")).alias("first")
-    return rooted.join(rooted.groupBy("root").agg(first), "root") \
+    firsts = stored(rooted.groupBy("root").agg(first), "vector-groups")
+    return rooted.join(firsts, "root") \
         .select("document", "links", F.col("first.name").alias("group"), (F.col("node") == F.col("first.node")).alias("kept"))
 
 

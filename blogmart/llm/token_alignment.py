@@ -116,10 +116,10 @@ def align(a: np.ndarray, b: np.ndarray, a_edges: np.ndarray, b_edges: np.ndarray
 
     ``a_sizes`` and ``b_sizes`` hold the bytes of each id.
     """
-    a_end, b_end = np.cumsum(a_sizes[a]), np.cumsum(b_sizes[b])
-    high = np.searchsorted(b_end, a_end)
-    low = np.searchsorted(b_end, a_end - a_sizes[a], side="right")
-    back = np.searchsorted(a_end, b_end)
+    a_size, b_size = a_sizes[a], b_sizes[b]
+    a_end, b_end = np.cumsum(a_size), np.cumsum(b_size)
+    a_at, b_at = np.repeat(np.arange(len(a)), a_size), np.repeat(np.arange(len(b)), b_size)
+    low, high, back = b_at[a_end - a_size], b_at[a_end - 1], a_at[b_end - 1]
     own = np.arange(len(b)) + len(a)
     ends = a_end[back] == b_end if len(b) else np.zeros(0, bool)
     pointer = np.concatenate([high + len(a), np.where(ends, own, back)])
@@ -133,9 +133,11 @@ class Writer:
     """Writes groups as ``a1,a2|b1;a3|b2,b3``."""
 
     def __init__(self, ids: int):
-        self.ids, self.text = ids, [f"{i}{mark}" for mark in ",|;" for i in range(ids)]
+        marked = np.array([f"{i}{mark}".encode() for mark in (",", "|", ";", "") for i in range(ids)])
+        self.ids, self.sizes = ids, np.char.str_len(marked)
+        self.text = marked.view(np.uint8).reshape(len(marked), -1)
 
-    def write(self, found: Alignment) -> list[str]:
+    def write(self, found: Alignment) -> pa.Array:
         n = int(found.b_group[-1]) + 1 if len(found.b) else 0
         a_until = np.searchsorted(found.a_group, np.arange(n), side="right")
         b_until = np.searchsorted(found.b_group, np.arange(n), side="right")
@@ -145,8 +147,12 @@ class Writer:
         codes[np.arange(len(found.b)) + a_until[found.b_group]] = found.b
         codes[a_until + b_before - 1] += self.ids
         codes[a_until + b_until - 1] += 2 * self.ids
-        edges = (found.a_edges + found.b_edges).tolist()
-        return ["".join(map(self.text.__getitem__, codes[i:j].tolist()))[:-1] for i, j in zip(edges, edges[1:])]
+        edges = found.a_edges + found.b_edges
+        codes[edges[1:][np.diff(edges) > 0] - 1] += self.ids
+        letters = self.text[codes]
+        offsets = np.concatenate([[0], np.cumsum(self.sizes[codes])])[edges]
+        return pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(offsets), pa.py_buffer(letters[letters != 0])) \
+            .cast(pa.string())
 
 
 def _ids(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -181,7 +187,7 @@ def token_groups(encoded: DataFrame, vocabularies: Vocabularies) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [part.column("row"), part.column("doc_id"),
                  *(pa.array(np.diff(edges).astype(np.int64)) for edges in (found.a_edges, found.b_edges, groups, links)),
-                 pa.array(writer.write(found), pa.string())],
+                 writer.write(found)],
                 ["row", "doc_id", "n_a", "n_b", "n_groups", "n_links", "groups"])
     return encoded.mapInArrow(rows, "row bigint, doc_id bigint, n_a bigint, n_b bigint, n_groups bigint,"
                                     "n_links bigint, groups string")
@@ -252,8 +258,7 @@ def link_scores(encoded: DataFrame, vocabularies: Vocabularies, frequent: int =
             at = np.searchsorted(known, links)
             hit = np.append(known, -1)[at] == links
             at, hit_of = at[hit], of[hit]
-            total = np.zeros(part.num_rows, np.int64)
-            np.add.at(total, hit_of, count[at])
+            total = np.diff(np.concatenate([[0], np.cumsum(count[at])])[np.searchsorted(hit_of, np.arange(part.num_rows + 1))])
             row = np.asarray(part.column("row"))
             yield _scores(row, None, np.bincount(hit_of[best[at]], minlength=part.num_rows), total)
             if not hit.all():

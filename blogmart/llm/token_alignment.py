@@ -235,6 +235,27 @@ def _frequent_from(counts: DataFrame, most: int) -> int:
     return least
 
 
+class Lookup:
+    """Finds numbers in a sorted list: nearly all at once from a table of hashes, the rest by bisection."""
+
+    _MIX, _BITS = np.int64(0x1E3779B97F4A7C15), 20
+
+    def __init__(self, known: np.ndarray):
+        self.known = np.append(known, -1)
+        self.table = np.full(1 << self._BITS, len(known), np.int32)
+        self.table[self._slots(known)] = np.arange(len(known))
+
+    def _slots(self, numbers: np.ndarray) -> np.ndarray:
+        return (numbers * self._MIX).view(np.uint64) >> np.uint64(64 - self._BITS)
+
+    def find(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each number, and whether it is in the list at all."""
+        at = self.table[self._slots(numbers)]
+        missed = np.flatnonzero(self.known[at] != numbers)
+        at[missed] = np.searchsorted(self.known[:-1], numbers[missed])
+        return at, self.known[at] == numbers
+
+
 def link_scores(encoded: DataFrame, vocabularies: Vocabularies, frequent: int = 1 << 18) -> DataFrame:
     """Per row of ``encode_twice``: ``n_best``, its links that are the most frequent of their second
     id, and ``count_sum``, the sum of its links' counts in the corpus.
@@ -252,11 +273,11 @@ def link_scores(encoded: DataFrame, vocabularies: Vocabularies, frequent: int =
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabularies, known, count, best = shared.value
+        lookup = Lookup(known)
         for part, found in _aligned(batches, vocabularies):
             links, edges = found.links()
             of = np.repeat(np.arange(part.num_rows), np.diff(edges))
-            at = np.searchsorted(known, links)
-            hit = np.append(known, -1)[at] == links
+            at, hit = lookup.find(links)
             at, hit_of = at[hit], of[hit]
             total = np.diff(np.concatenate([[0], np.cumsum(count[at])])[np.searchsorted(hit_of, np.arange(part.num_rows + 1))])
             row = np.asarray(part.column("row"))

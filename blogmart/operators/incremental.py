@@ -1,7 +1,7 @@
 """Incremental loads driven by a high-water mark of received rows.
 
 A run takes the source rows received after the last committed mark and at or
-before its cut-off, merges them into the keyed table, and only then commits the
+before its cut-off, merges them into an upsert table, and only then commits the
 cut-off as the new mark.  A run that stops anywhere before that is simply run
 again: it takes the same rows, and those merged already change nothing, so no row
 is lost or counted twice.  A cut-off may lie any number of days after the mark,
@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blogmart.operators.keyed_table import KeyedTable
+from blogmart.operators.upsert_table import UpsertTable
 from blogmart.sources.files import commit_log
 
 MARK_SCHEMA = "cutoff timestamp"
@@ -24,7 +24,7 @@ MARK_SCHEMA = "cutoff timestamp"
 class IncrementalLoad:
     """Loads a source into ``table``, with its marks kept under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, table: KeyedTable, time_col: str = "ingested_at"):
+    def __init__(self, spark: SparkSession, root: str, table: UpsertTable, time_col: str = "ingested_at"):
         self.spark, self.root = spark, root.rstrip("/")
         self.table, self.time_col = table, time_col
 

@@ -1,4 +1,4 @@
-"""Upserts and history of the exports in keyed tables.
+"""Upserts and history of the exports.
 
 A delivery is the rows received on one UTC day.  Because a merge keeps the
 greatest ``ingested_at`` per key, several days merged together give the same
@@ -14,11 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blogmart.functions import dates
-from blogmart.operators import merge
-from blogmart.operators.keyed_table import KeyedTable
+from blogmart.operators.merge import history_intervals
+from blogmart.operators.upsert_table import UpsertTable, create_bucketed, new_database
 from blogmart.plans.blog import Blog
 from blogmart.plans.text_jobs import current_author_records
-from blogmart.session import new_run_folder
 
 
 def last_days(source: DataFrame, count: int = 2) -> list:
@@ -36,8 +35,8 @@ def deliveries(source: DataFrame, days: list) -> Iterator[DataFrame]:
         yield rows if end is None else rows.where(day < F.lit(end))
 
 
-def _upsert(spark: SparkSession, source: DataFrame, key: str, name: str) -> DataFrame:
-    table = KeyedTable(spark, new_run_folder(spark, name), source.schema, key)
+def _upsert(spark: SparkSession, source: DataFrame, key: str, name: str, latest=None) -> DataFrame:
+    table = UpsertTable(spark, f"{new_database(spark, name)}.{name}", source.schema, key, latest=latest)
     for delivery in deliveries(source, last_days(source)):
         table.merge(delivery)
     return table.current()
@@ -66,20 +65,10 @@ SELECT * EXCLUDE (rn) FROM (
 """
 
 
-def merge_authors(target: DataFrame | None, records: DataFrame) -> DataFrame:
-    """Author records merged by author_id; the choice among tied records is by
-    content, so it does not depend on merge order."""
-    both = records if target is None else target.unionByName(records)
-    return current_author_records(both).select(*records.columns)
-
-
 def authors_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current record per author_id."""
-    authors = Blog(spark, data_dir).authors
-    table = merge.SnapshotTable(spark, new_run_folder(spark, "authors"))
-    table.write(merge_authors(None, authors))
-    again = merge_authors(table.current(authors.schema), authors)
-    return spark.read.schema(authors.schema).parquet(table.write(again))
+    """All author records merged by author_id; which of several records of one time stays
+    depends on their content, not on the order of deliveries."""
+    return _upsert(spark, Blog(spark, data_dir).authors, "author_id", "authors", current_author_records)
 
 
 AUTHORS_UPSERT_SQL = """
@@ -91,13 +80,19 @@ SELECT * EXCLUDE (rn) FROM (
 """
 
 
+def merge_author_records(spark: SparkSession, name: str, records: DataFrame) -> None:
+    """Add the records that the history table does not hold yet."""
+    create_bucketed(spark, name, records.schema, "author_id", buckets=16)
+    records.subtract(spark.table(name)).write.insertInto(name)
+
+
 def author_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validity intervals of every distinct author record; applying them twice is a no-op."""
+    """Validity intervals of every distinct author record, merged delivery by delivery."""
     authors = Blog(spark, data_dir).authors
-    table = merge.SnapshotTable(spark, new_run_folder(spark, "author-history"))
-    table.write(merge.merge_history(None, authors, "author_id"))
-    again = merge.merge_history(table.current(), authors, "author_id")
-    return spark.read.parquet(table.write(again))
+    name = f"{new_database(spark, 'author_history')}.records"
+    for delivery in deliveries(authors, last_days(authors)):
+        merge_author_records(spark, name, delivery)
+    return history_intervals(spark.table(name), "author_id")
 
 
 AUTHOR_HISTORY_SQL = """

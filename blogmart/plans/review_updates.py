@@ -4,8 +4,7 @@ A delivery brings comment versions and author records.  Either can add a review
 (the author of an earlier comment becomes known), change it (edited text, a new
 display name) or take it away (the new version has no text).  So the reviews that
 a delivery can touch are those of its comments and those of its authors' comments;
-only these are built again, and the keyed table rewrites only the parts in which
-one of them really changed.
+only these are built again, and only those that really changed are added to the table.
 
 Comments that are no reviews at present are kept in the stored table without an
 author and left out on reading.
@@ -18,29 +17,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blogmart.operators import sentiment
-from blogmart.operators.keyed_table import KeyedTable
+from blogmart.operators.upsert_table import UpsertTable, new_database
 from blogmart.plans import sql_fragments as q
 from blogmart.plans.blog import Blog
 from blogmart.plans.merges import deliveries, last_days
 from blogmart.plans.star import STAR_COLUMNS
 from blogmart.plans.text_jobs import current_author_records
-from blogmart.session import new_run_folder
 from blogmart.sources.tables import BLOG_AUTHORS, BLOG_COMMENTS
 
 
 class ReviewTable:
     """comment_review beside the current comments and authors it is built from."""
 
-    def __init__(self, spark: SparkSession, root: str, model: sentiment.SentimentModel, parts: int = 16):
+    def __init__(self, spark: SparkSession, database: str, model: sentiment.SentimentModel, buckets: int = 16):
         self.model = model
-        self.comments = KeyedTable(spark, f"{root}/comments", BLOG_COMMENTS, "comment_id", parts=parts)
-        self.authors = KeyedTable(spark, f"{root}/authors", BLOG_AUTHORS, "author_id", parts=parts,
-                                  latest=current_author_records)
+        self.comments = UpsertTable(spark, f"{database}.comments", BLOG_COMMENTS, "comment_id", buckets=buckets)
+        self.authors = UpsertTable(spark, f"{database}.authors", BLOG_AUTHORS, "author_id", buckets=buckets,
+                                   latest=current_author_records)
         schema = StructType()
         for name in STAR_COLUMNS["comment_review"]:
             schema = schema.add(name, "string")
-        self.reviews = KeyedTable(spark, f"{root}/reviews", schema.add("changed_at", "timestamp"),
-                                  "comment_id", "changed_at", parts)
+        self.reviews = UpsertTable(spark, f"{database}.reviews", schema.add("changed_at", "timestamp"),
+                                   "comment_id", "changed_at", buckets)
 
     def apply(self, comments: DataFrame, authors: DataFrame) -> None:
         """Apply one delivery.  Doing so again, also after a stop midway, is safe."""
@@ -73,7 +71,7 @@ def comment_review_daily_update(spark: SparkSession, data_dir: str) -> DataFrame
     """One review per current comment of a registered author: the backlog applied as one
     delivery, then the latest days one at a time."""
     blog = Blog(spark, data_dir)
-    table = ReviewTable(spark, new_run_folder(spark, "reviews"), blog.model)
+    table = ReviewTable(spark, new_database(spark, "reviews"), blog.model)
     days = last_days(blog.comments)
     for comments, authors in zip(deliveries(blog.comments, days), deliveries(blog.authors, days)):
         table.apply(comments, authors)

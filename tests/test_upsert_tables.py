@@ -1,4 +1,4 @@
-"""Keyed tables, incremental loads and review updates on small made-up deliveries."""
+"""Upsert tables, incremental loads and review updates on small made-up deliveries."""
 
 import datetime as dt
 import os
@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from blogmart.operators import sentiment
 from blogmart.operators.incremental import IncrementalLoad
-from blogmart.operators.keyed_table import KeyedTable
+from blogmart.operators.merge import history_intervals
+from blogmart.operators.upsert_table import UpsertTable, new_database
+from blogmart.plans.merges import merge_author_records
 from blogmart.plans.review_updates import ReviewTable
-from blogmart.sources.files import LogMissing
 from blogmart.sources.tables import BLOG_AUTHORS, BLOG_COMMENTS
 
 UTC = dt.timezone.utc
@@ -24,46 +25,53 @@ def rows_of(spark, *rows):
     return spark.createDataFrame(rows, "k long, v string, ingested_at timestamp")
 
 
-def files_in(root):
-    return {os.path.join(folder, name) for folder, _, names in os.walk(root)
-            for name in names if name.endswith(".parquet")}
-
-
 def values(table):
     return sorted((r["k"], r["v"]) for r in table.current().collect())
 
 
 @pytest.fixture
-def table(spark, scratch):
-    return KeyedTable(spark, os.path.join(scratch, "table"), rows_of(spark, (1, "", at(1))).schema, "k", parts=8)
+def table(spark):
+    return UpsertTable(spark, f"{new_database(spark, 'upsert_test')}.rows", rows_of(spark, (1, "", at(1))).schema, "k", buckets=4)
 
 
-def test_merge_rewrites_only_parts_that_change(spark, table):
-    table.merge(rows_of(spark, *[(k, "old", at(1)) for k in range(40)], (7, "older", dt.datetime(2022, 1, 1))))
-    before = set(table.current().inputFiles())
-    delivery = rows_of(spark, (3, "new", at(2)), (4, "late", dt.datetime(2022, 1, 1)), (99, "first", at(2)))
-    assert sorted(r["k"] for r in table.merge(delivery).collect()) == [3, 99]
-    after = set(table.current().inputFiles())
-    assert len(before) == 8 and 6 <= len(before & after) < 8
-    expected = sorted([(k, "new" if k == 3 else "old") for k in range(40)] + [(99, "first")])
-    assert values(table) == expected
-    assert table.merge(delivery).count() == 0
-    assert set(table.current().inputFiles()) == after and values(table) == expected
-
-
-def test_lost_log_and_lost_part_stop_the_job(spark, table, scratch):
+def test_merge_adds_only_newer_rows(spark, table):
     assert table.current().count() == 0
+    table.merge(rows_of(spark, *[(k, "old", at(1)) for k in range(40)], (7, "older", dt.datetime(2022, 1, 1))))
+    delivery = rows_of(spark, (3, "new", at(2)), (4, "late", dt.datetime(2022, 1, 1)), (99, "first", at(2)), (99, "first", at(2)))
+    table.merge(delivery)
+    assert values(table) == sorted([(k, "new" if k == 3 else "old") for k in range(40)] + [(99, "first")])
+    stored = spark.table(table.name)
+    assert stored.count() == 42
+    table.merge(delivery)
+    assert stored.count() == 42
+    again = UpsertTable(spark, table.name, stored.schema, "k", buckets=99)
+    assert again.buckets == 4 and values(again) == values(table)
+    copy = table.compact(table.name + "_copy")
+    assert values(copy) == values(table) and spark.table(copy.name).count() == 41
+
+
+def test_reading_and_merging_do_not_shuffle_the_table(spark, table):
     table.merge(rows_of(spark, (1, "a", at(1))))
-    with pytest.raises(ValueError, match="8 parts"):
-        KeyedTable(spark, table.root, table.schema, "k", parts=4)
-    # A log that names a part which is gone, and data without a log, made up for the test.
-    log = spark.createDataFrame([(9, 0, 8, f"{table.root}/gone")], "version long, part int, parts int, path string")
-    log.write.mode("append").parquet(f"{table.root}/_log")
-    with pytest.raises(Exception, match="gone"):
-        table.current()
-    rows_of(spark, (1, "a", at(1))).write.parquet(os.path.join(scratch, "lost", "v=000001-x"))
-    with pytest.raises(LogMissing):
-        KeyedTable(spark, os.path.join(scratch, "lost"), table.schema, "k")
+    assert "Exchange" not in table.current()._jdf.queryExecution().executedPlan().toString()
+
+
+def test_tied_rows_are_settled_by_content_in_any_order(spark):
+    schema = rows_of(spark, (1, "", at(1))).schema
+    for first, second in ("ab", "ba"):
+        table = UpsertTable(spark, f"{new_database(spark, 'tied_test')}.rows", schema, "k", buckets=2,
+                            latest=lambda rows: rows.groupBy("k").agg(F.min("v").alias("v"), F.max("ingested_at").alias("ingested_at")))
+        for v in (first, second, second):
+            table.merge(rows_of(spark, (1, v, at(1))))
+        assert values(table) == [(1, "a")] and spark.table(table.name).count() == 2
+
+
+def test_author_history_takes_records_once(spark):
+    name = f"{new_database(spark, 'history_test')}.records"
+    records = spark.createDataFrame([(7, "Ash", None, None, None, None, at(1)), (7, "Ashe", None, None, None, None, at(3))], BLOG_AUTHORS)
+    for delivery in (records.limit(1), records, records):
+        merge_author_records(spark, name, delivery)
+    history = history_intervals(spark.table(name), "author_id").orderBy("valid_from").collect()
+    assert [(r["author"], r["valid_to"] is None, r["is_current"]) for r in history] == [("Ash", False, False), ("Ashe", True, True)]
 
 
 def test_incremental_load_survives_a_stopped_run(spark, table, scratch):
@@ -81,10 +89,10 @@ def test_incremental_load_survives_a_stopped_run(spark, table, scratch):
     assert values(table) == [(1, "a2"), (2, "b"), (3, "c"), (4, "d"), (5, "e")]
 
 
-def test_reviews_follow_comments_and_authors(spark, scratch):
+def test_reviews_follow_comments_and_authors(spark):
     model = sentiment.load_model(spark.createDataFrame([("good", 2.0)], "token string, valence double"),
                                  spark.createDataFrame([("not", "negator")], "token string, role string"))
-    table = ReviewTable(spark, os.path.join(scratch, "reviews"), model, parts=4)
+    table = ReviewTable(spark, new_database(spark, "review_test"), model, buckets=4)
 
     def comments(*rows):
         return spark.createDataFrame([(i, 1, text, author, None, None, t) for i, text, author, t in rows], BLOG_COMMENTS)
@@ -107,7 +115,7 @@ def test_reviews_follow_comments_and_authors(spark, scratch):
     table.apply(*last)
     expected = [("1", "Ashe", "not good", "NEGATIVE"), ("4", "Ashe", "hm", "NEUTRAL")]
     assert reviews() == expected
-    before = files_in(table.reviews.root + "/_log")
+    before = spark.table(table.reviews.name).count()
     table.apply(*first)
     table.apply(*last)
-    assert reviews() == expected and files_in(table.reviews.root + "/_log") == before
+    assert reviews() == expected and spark.table(table.reviews.name).count() == before

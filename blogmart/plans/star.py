@@ -89,16 +89,21 @@ def match_comment_authors(comments: DataFrame, authors: DataFrame,
     return comments.join(right, comments["author"] == right["_match"], "inner").drop("_match")
 
 
-def comment_review_table(comments: DataFrame, authors: DataFrame,
-                         scorer: Scorer, on: str = "author_id") -> DataFrame:
-    pairs = match_comment_authors(reviewable_comments(comments), authors, on)
-    rows = pairs.select(
+def review_rows(comments: DataFrame, authors: DataFrame, on: str = "author_id") -> DataFrame:
+    """The reviews before labelling: the author's id and name from the author record, the
+    rest from the comment, its text in lower case."""
+    return match_comment_authors(reviewable_comments(comments), authors, on).select(
         F.col("_author_id").cast("string").alias("author_id"),
         F.col("_author_name").alias("author"),
         F.col("post_id").cast("string").alias("post_id"),
         F.col("comment_id").cast("string").alias("comment_id"),
         F.col("date"),
         F.lower(F.col("content")).alias("content"))
+
+
+def comment_review_table(comments: DataFrame, authors: DataFrame,
+                         scorer: Scorer, on: str = "author_id") -> DataFrame:
+    rows = review_rows(comments, authors, on)
     if isinstance(scorer, sentiment.SentimentModel):
         labelled = sentiment.with_sentiment(rows, "content", scorer, "_score", "sentiment")
     else:
@@ -251,16 +256,10 @@ def reviewable_comments_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The review rows before labelling: author name from the author record,
-    everything else from the comment, text lower-cased."""
+    """The review rows before labelling, so that matching can be checked apart from scoring."""
     exports = Exports.in_folder(data_dir)
-    pairs = match_comment_authors(reviewable_comments(exports.read(spark, "blog_comments")),
-                                  exports.read(spark, "blog_authors"))
-    return pairs.select(F.col("_author_name").alias("author"),
-                        F.col("_author_id").cast("string").alias("author_id"),
-                        F.col("post_id").cast("string").alias("post_id"),
-                        F.col("comment_id").cast("string").alias("comment_id"), "date",
-                        F.lower(F.col("content")).alias("content"))
+    rows = review_rows(exports.read(spark, "blog_comments"), exports.read(spark, "blog_authors"))
+    return rows.select("author", "author_id", "post_id", "comment_id", "date", "content")
 
 
 def lowercase_content(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,14 +275,6 @@ SELECT CAST(comment_id AS VARCHAR) AS comment_id, CAST(post_id AS VARCHAR) AS po
 FROM blog_comments WHERE author IS NOT NULL AND content IS NOT NULL
 """
 
-REVIEW_STAGING_SQL = """
-SELECT a.author AS author, CAST(a.author_id AS VARCHAR) AS author_id,
-       CAST(c.post_id AS VARCHAR) AS post_id, CAST(c.comment_id AS VARCHAR) AS comment_id,
-       c.date, lower(c.content) AS content
-FROM blog_comments c JOIN blog_authors a ON CAST(a.author_id AS VARCHAR) = c.author
-WHERE c.author IS NOT NULL AND c.content IS NOT NULL
-"""
-
 LOWERCASE_CONTENT_SQL = """
 SELECT CAST(comment_id AS VARCHAR) AS comment_id, lower(content) AS content FROM blog_comments
 """

@@ -80,18 +80,3 @@ def publish_jdbc(df: DataFrame, url: str, table: str, user: str | None = None,
     out = df.coalesce(max_connections)
     (out.write.format("jdbc").mode(mode).option("url", url).option("dbtable", table)
      .option("numPartitions", max_connections).options(**props).save())
-
-
-def read_jdbc(spark: SparkSession, url: str, table: str, **props) -> DataFrame:
-    return spark.read.format("jdbc").option("url", url).option("dbtable", table).options(
-        **props).load()
-
-
-def warehouse_columns(spark: SparkSession, database: str) -> DataFrame:
-    """(table_name, column_name, position, data_type) of the warehouse tables, from the catalog."""
-    rows = []
-    for table in spark.catalog.listTables(database):
-        for pos, col in enumerate(spark.catalog.listColumns(table.name, database), start=1):
-            rows.append((table.name, col.name, pos, col.dataType))
-    return spark.createDataFrame(
-        rows, "table_name string, column_name string, position int, data_type string")

@@ -56,6 +56,33 @@ def test_comment_review_matching_rules(spark, exports):
     assert not {"2", "3", "4", "5", "6"} & {c for c, *_ in got}
 
 
+def test_reviews_before_labelling(spark, exports, scratch):
+    rows = [tuple(row) for row in star.review_staging(spark, os.path.join(scratch, "exports")).collect()]
+    day = "2023-01-01 10:00:00"
+    assert sorted(row for row in rows if len(row[-1]) < 20) == [
+        ("Ash", "7", "10", "1", day, "good post"), ("Ash", "7", "10", "7", day, " "),
+        ("Ash", "7", "12", "9", day, "good"), ("Ash", "7", "12", "9", day, "good"),
+        ("Cam", "9", "11", "8", day, "bad"), ("Drew", "9", "11", "8", day, "bad")]
+    assert len(rows) == 7
+
+
+def test_audit_counts_the_files_of_each_export(spark, exports, scratch):
+    for name, files_wanted in (("blog_comments", 3), ("blog_posts", 2)):
+        path = os.path.join(scratch, "split", f"{name}.parquet")
+        parts = spark.read.parquet(tables.table_path(os.path.join(scratch, "exports"), name)).collect()
+        schema = spark.read.parquet(tables.table_path(os.path.join(scratch, "exports"), name)).schema
+        for _ in range(files_wanted):
+            spark.createDataFrame(parts, schema).coalesce(1).write.mode("append").parquet(path)
+    split = star.Exports(exports.authors, *[os.path.join(scratch, "split", f"{n}.parquet") for n in ("blog_posts", "blog_comments")],
+                         exports.lexicon, exports.modifiers)
+    warehouse.create_database(spark, "blogmart_test_audit", os.path.join(scratch, "audit"))
+    warehouse.create_warehouse_tables(spark, "blogmart_test_audit")
+    refresh.stage_all(spark, split, os.path.join(scratch, "staging"), "blogmart_test_audit")
+    authors = len(spark.read.parquet(exports.authors).inputFiles())
+    rows = spark.table("blogmart_test_audit.script_log").collect()
+    assert sorted(map(tuple, rows)) == [("authors", authors), ("comments", 3), ("posts", 2)]
+
+
 def test_checks_report_planted_violations(spark, exports, scratch):
     root = os.path.join(scratch, "staging")
     refresh.stage_all(spark, exports, root)

@@ -150,20 +150,19 @@ FROM c GROUP BY blogger_id
 """
 
 
-def current_author_records(authors: DataFrame) -> DataFrame:
-    """One record per author_id: the greatest ingested_at, ties broken by the
+def current_author_records(authors: DataFrame, *keys: str) -> DataFrame:
+    """One record per author_id (and ``keys``): the greatest ingested_at, ties broken by the
     record's text columns in code point order with NULLs last."""
     order = ["author", "meibi", "meibx", "word_count_stopwords", "word_count_nostopwords"]
+    keys = ["author_id", *keys]
     # Negated epoch micros sort the latest first; each text column is preceded
     # by its NULL flag so NULLs sort last in the struct minimum.
     key = F.struct(F.negative(F.unix_micros("ingested_at")).alias("_t"),
                    *[item for c in order for item in (F.col(c).isNull().alias(f"_n_{c}"),
                                                       F.col(c).alias(f"_v_{c}"))])
-    best = authors.groupBy("author_id").agg(
-        F.min(F.struct(key.alias("k"), *[F.col(c) for c in authors.columns
-                                          if c != "author_id"])).alias("r"))
-    return best.select("author_id", *[F.col(f"r.{c}").alias(c) for c in authors.columns
-                                      if c != "author_id"])
+    best = authors.groupBy(*keys).agg(
+        F.min(F.struct(key.alias("k"), *[F.col(c) for c in authors.columns if c not in keys])).alias("r"))
+    return best.select(*[F.col(c) if c in keys else F.col(f"r.{c}").alias(c) for c in authors.columns])
 
 
 def word_count_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

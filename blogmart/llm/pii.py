@@ -38,21 +38,27 @@ WORD = (rf"(?<![\p{{L}}\p{{M}}])(?:\p{{Lu}}{_LETTER}++|(?<=[\p{{L}}\p{{M}}]-){_L
         rf"|(?<=[\p{{L}}\p{{M}}]['’]){_LETTER}{{3,}}+)")
 #: A secret in quotes reaches to the closing one and may hold spaces.
 _QUOTED = r"""\"(?:[^\"\\\n]|\\.){6,}+(?=\")|'(?:[^'\\\n]|\\.){6,}+(?=')"""
+#: Letters and digits of any script, also those written with combining marks.
+_WORDLIKE = r"\p{L}\p{M}\p{N}_"
 #: One alternative per kind of value.  Each begins with what few places in a text can
 #: match, and no run of letters is read twice.
 PATTERN = "|".join([
     r"(?=[\d(+])(?:"
     r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)"
     r"|(?<!\d)\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\d)"
-    r"|(?<![\w+])(?:(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})|\(\d{2,4}\))[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{4}(?!\d))",
+    r"|(?<![\w+])(?:(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})|\(\d{2,4}\))[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{4}(?!\d)"
+    r"|(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(0\) ?)?\d|0\d)(?:[ .-]\d{2}){4}(?!\d))",
     r"AKIA[0-9A-Z]{16}\b",
     rf"(?i:password){_ASSIGNED}(?:{_QUOTED}|[\"']?(?:[^\s\"']|(?<=\w)[\"'](?=\w)){{6,}}+)",
     rf"(?i:token){_ASSIGNED}[\"']?(?:[\w~+/=-]|[.:%](?=\w)){{16,}}+",
-    r"[\w.+-](?<![\w.+-]{2})[\w.+-]{0,63}+@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}\b",
+    rf"[{_WORDLIKE}.+-](?<![{_WORDLIKE}.+-]{{2}})[{_WORDLIKE}.+-]{{0,63}}+@(?:[{_WORDLIKE}-]{{1,63}}\.){{1,8}}\p{{L}}{{2,24}}(?![{_WORDLIKE}])",
 ])
 #: A character or word that every value has in it; most texts have none, and are done
 #: after this quick look.
 TRIGGER = "[0-9@=:]|AKIA"
+#: How often a secret looks for a free surrogate of its own shape.  Where most short numbers are
+#: taken, it then gets one of letters and digits.
+SHAPED_ATTEMPTS = 8
 #: What stays of a secret: the word that introduces it.
 _SECRET_START = rf"^(?:AKIA|(?i:password|token){_ASSIGNED}[\"']?)"
 
@@ -63,10 +69,12 @@ def _let(value: Column, body) -> Column:
 
 
 def _kind(value: Column) -> Column:
-    """The kind of a value; null for a word, which is a name only if its text says so."""
+    """The kind of a value; null for a word, which is a name only if its text says so, and for
+    sixteen digits in a row whose check digit is wrong."""
     return (F.when(value.rlike(rf"^(?i:password|token){_ASSIGNED}"), "secret")
             .when(value.contains("@"), "email")
             .when(value.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), "ip")
+            .when(value.rlike(r"^\d{16}$") & ~F.call_function("luhn_check", value), F.lit(None))
             .when(value.rlike(r"^\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}$"), "card")
             .when(value.rlike(r"^\+?[\d ().-]+$"), "phone")
             .when(~value.rlike(r"^AKIA[0-9A-Z]{16}$"), F.lit(None)).otherwise("secret"))
@@ -138,6 +146,13 @@ def _byte(stream: Column, i: Column) -> Column:
     return F.conv(F.substring(stream, F.pmod(i, F.lit(128)) * 2 + 1, F.lit(2)), 16, 10).cast("int")
 
 
+def _any_shape(value: Column, stream: Column) -> Column:
+    """A letter or digit for each letter and digit."""
+    signs = F.lit("abcdefghijklmnopqrstuvwxyz0123456789")
+    return F.array_join(F.transform(F.split(value, ""), lambda char, i: F.when(
+        char.rlike(r"[\p{L}0-9]"), F.substring(signs, F.pmod(_byte(stream, i), F.lit(36)) + 1, F.lit(1))).otherwise(char)), "")
+
+
 def _same_shape(value: Column, stream: Column) -> Column:
     """Letters for letters and digits for digits; hexadecimal text stays hexadecimal."""
     def other(char: Column, i: Column, letters: Column) -> Column:
@@ -185,8 +200,9 @@ def surrogate(key: str, kind: Column, identity: Column, attempt: Column) -> Colu
                 .when(kind == "ip", F.array_join(octets, "."))
                 .when(kind == "card", _card(identity, stream))
                 .when(kind == "phone", _same_shape(identity, stream))
-                .when(kind == "secret", F.concat(F.regexp_extract(identity, _SECRET_START, 0), _same_shape(
-                    F.regexp_replace(identity, _SECRET_START, ""), stream)))
+                .when(kind == "secret", F.concat(F.regexp_extract(identity, _SECRET_START, 0), _let(
+                    F.regexp_replace(identity, _SECRET_START, ""), lambda secret: F.when(
+                        attempt < SHAPED_ATTEMPTS, _same_shape(secret, stream)).otherwise(_any_shape(secret, stream)))))
                 .otherwise(_name(identity, kind, stream)))
     return _let(_keyed_hex(key, kind, identity, attempt), of)
 

@@ -139,6 +139,29 @@ def test_whole_secrets_and_compact_phone_numbers(spark):
         assert found[i].startswith(re.match(r"See (\W*(?i:token|password)\W+)?", text)[0]) and found[i].endswith(", then go. Tokens: 12 of 2025")
 
 
+def test_numbers_that_only_look_personal_stay(spark):
+    # All numbers and addresses are made up for this test.
+    decoys = ["order 4111111111111112 of 1234567890123456", "3.14159265358979", "2023-01-02 10:20:30", "v1.2.3 and 12 34 56", "a@b or 5 @ 3",
+              "12345678901234567", "01 02 03 are days"]
+    personal = ["josé@foo.org", "élan.vital@foo.org", "ann@münchen.example.org", "+33 1 42 68 53 00", "01 42 68 53 00", "+33.1.42.68.53.00",
+                "+33 (0)1 42 68 53 00", "4111111111111111", "4111-1111-1111-1112"]
+    docs = spark.createDataFrame([(i, f"See {text}, please") for i, text in enumerate(decoys + personal)], "doc_id bigint, text string")
+    found = {r["doc_id"]: r["text"] for r in pii.replace_personal_data(docs, "key").collect()}
+    for i, text in enumerate(decoys):
+        assert found[i] == f"See {text}, please"
+    for i, text in enumerate(personal, len(decoys)):
+        new = found[i].removeprefix("See ").removesuffix(", please")
+        assert new != text and not set(re.findall(r"\w{3,}", text)) & set(re.findall(r"\w{3,}", new)) - {"example"}
+    assert len({re.sub(r"\D", "", found[len(decoys) + i])[-9:] for i in (3, 4, 5)}) <= 2
+
+
+def test_surrogates_stay_distinct_when_short_numbers_run_out(spark):
+    values = spark.createDataFrame([("secret", f"password={i}") for i in range(10)], "kind string, identity string")
+    found = {r["identity"]: r["surrogate"] for r in pii.distinct_surrogates(values, "key").collect()}
+    assert len(found) == len(set(found.values())) == 10 and not set(found) & set(found.values())
+    assert all(re.fullmatch("password=[a-z]", surrogate) for surrogate in found.values())
+
+
 def test_every_mention_of_an_addressed_name(spark):
     # All persons and the secret are made up for this test.
     texts = ["Mr John Smith came. Smith left, SMITH's dog and John stayed; Smithson and Ann too.",

@@ -20,7 +20,7 @@ import re
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blogmart.llm.tables import stored
@@ -150,6 +150,21 @@ def _turns():
     return turns
 
 
+def numbered(rows: DataFrame, block: Column, order: list[str], name: str) -> DataFrame:
+    """Rows numbered from 0 within their ``conv_id``, in the order of ``block`` and then of ``order``.
+
+    Rows are sorted within blocks alone; the sizes of the blocks before give the rest.
+    """
+    rows = rows.withColumn("_block", block)
+    ahead = Window.partitionBy("conv_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy("conv_id", "_block").agg(F.count("*").alias("size"))
+    before = sizes.select(F.col("conv_id").alias("_of"), F.col("_block").alias("_at"), F.coalesce(F.sum("size").over(ahead), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("conv_id", "_block").orderBy(*order)) - 1
+    return rows.withColumn("_within", within) \
+        .join(before, F.col("conv_id").eqNullSafe(F.col("_of")) & F.col("_block").eqNullSafe(F.col("_at"))) \
+        .withColumn(name, F.col("_before") + F.col("_within")).drop("_block", "_within", "_of", "_at", "_before")
+
+
 def parse_transcripts(lines: DataFrame) -> DataFrame:
     """The turns of transcripts: ``conv_id``, ``turn`` from 0, ``role``, ``text``, ``rendered``.
 
@@ -178,7 +193,5 @@ def parse_transcripts(lines: DataFrame) -> DataFrame:
         .groupBy("conv_id", F.coalesce("line", "carried").alias("line")) \
         .agg(F.first("role").alias("role"), F.array_sort(F.collect_list(F.struct("block", "place", "text"))).alias("texts"))
     text = F.regexp_replace(F.array_join(F.transform("texts", lambda part: part["text"]), "\n"), r"^\s+|\s+$", "")
-    return whole.select(
-        "conv_id", (F.row_number().over(Window.partitionBy("conv_id").orderBy("line")) - 1).alias("turn"),
-        "role", text.alias("text")) \
+    return numbered(whole, F.floor(F.col("line") / BLOCK_LINES), ["line"], "turn").select("conv_id", "turn", "role", text.alias("text")) \
         .withColumn("rendered", F.concat(F.lit("<|"), "role", F.lit("|>\n"), "text", F.lit("\n<|end|>\n")))

@@ -1,6 +1,5 @@
 """Document operators against plain-Python readings of their rules, on small made-up rows."""
 
-import hashlib
 import os
 import re
 

@@ -9,7 +9,6 @@ fresh private folder, and only for ``local`` masters.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -63,9 +62,5 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the shared root, unique to one run of one job."""
-    root = shared_root(spark)
-    folder = f"{root}/blogmart/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in folder or folder.startswith("file:"):
-        os.makedirs(folder.replace("file:", "", 1), exist_ok=True)
-    return folder
+    """The path of a new folder under the shared root, for one run of one job; Spark makes it on writing."""
+    return f"{shared_root(spark)}/blogmart/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -36,7 +36,7 @@ WINDOW = 3
 #: Text that is cut into n-grams at a time.
 PIECE_BYTES = 1 << 18
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-#: A-Z become a-z; every other ASCII character but letters and digits is a word edge.
+#: Bytes are lower-cased as Latin-1; every ASCII character but letters and digits is a word edge.
 _FOLDED = np.array([ord(chr(b).lower()) if b >= 128 or chr(b).isalnum() else 32 for b in range(256)],
                    np.uint64)
 
@@ -198,7 +198,8 @@ def toxicity_scorer(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out
     Learns only from documents outside fold ``held_out`` (the id's CRC-32 modulo
     ``folds``), and from at most ``per_class`` documents of each class and
     ``max_bytes`` of text.  The score, from 0 to 1, depends on the text alone; null,
-    empty and wordless texts get the score of a text without toxic words.
+    empty and wordless texts get that of words that speak neither for nor against toxicity,
+    which is low where few of the labelled documents are toxic.
     """
     learnable = docs.where(fold(F.col("doc_id"), folds) != held_out)
     sample = labelled_texts(learnable, labels, "toxic", per_class, max_bytes)

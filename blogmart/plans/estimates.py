@@ -1,8 +1,8 @@
 """Approximate answers with bounded error and bounded memory per group.
 
-* Distinct commenters per post: HyperLogLog++ sketches (``approx_count_distinct``
-  with 1% relative standard deviation), merged map-side; a post's state is a
-  fixed-size register array however many comments it holds.
+* Distinct commenters per post: HyperLogLog sketches, merged map-side.  A sketch
+  lists the few commenters of a quiet post and turns into registers of a fixed size
+  as they become many, so memory follows the comments, not the number of posts.
 * Delay quantiles per blogger: Greenwald–Khanna summaries
   (``percentile_approx``) with rank error at most n/10000, also mergeable.
 """
@@ -16,17 +16,18 @@ from blogmart.functions.text import commenter
 from blogmart.plans.blog import Blog
 from blogmart.plans.insights import _comment_delays
 
-DISTINCT_RSD = 0.01
+#: Base-2 logarithm of a full sketch's registers; 14 gives a relative standard deviation below 1%.
+SKETCH_SIZE = 14
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_commenters_per_post(spark: SparkSession, data_dir: str,
-                                        rsd: float = DISTINCT_RSD) -> DataFrame:
+                                        sketch_size: int = SKETCH_SIZE) -> DataFrame:
     """Estimated distinct commenters of every post with current comments."""
     cur = Blog(spark, data_dir).current_comments("post_id", "author").where(
         F.col("post_id").isNotNull())
     return cur.groupBy("post_id").agg(
-        F.approx_count_distinct(commenter(F.col("author")), rsd).alias("est_commenters"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(commenter(F.col("author")), sketch_size)).alias("est_commenters"))
 
 
 def approx_comment_delay_quantiles(spark: SparkSession, data_dir: str,

@@ -28,6 +28,17 @@ def test_distinct_commenters_within_five_percent(spark, sf):
         assert abs(got[post] - n) <= max(1, 0.05 * n)
 
 
+def test_quiet_posts_take_little_memory(spark, scratch):
+    rows = spark.range(20_000).selectExpr(
+        "id AS comment_id", "id AS post_id", "'x' AS content", "if(id % 2 = 0, concat('reader ', id), 'guest') AS author",
+        "'2023-01-01' AS date", "'1' AS vote", "timestamp'2023-01-01' AS ingested_at")
+    rows.write.parquet(os.path.join(scratch, "blog_comments.parquet"))
+    estimated = estimates.approx_distinct_commenters_per_post(spark, scratch)
+    assert estimated.where("est_commenters = if(post_id % 2 = 0, 1, 0)").count() == 20_000
+    # Registers of a fixed size would be columns of a hash map with a row per post.
+    assert "ObjectHashAggregate" in estimated._jdf.queryExecution().executedPlan().toString()
+
+
 def test_delay_quantiles_rank_error(spark, sf):
     _, rows = duckdb_rows(f"WITH {COMMENT_DELAYS_SQL} SELECT blogger_id, list(delay_s) FROM delays "
                           "GROUP BY 1", sf)

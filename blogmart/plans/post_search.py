@@ -17,19 +17,30 @@ SEARCHES = ("tablet battery patent", "Privacy of mobile users", "résumé")
 SATURATION, LENGTH_SHARE = 1.2, 0.75
 
 
+def word_counts(posts: DataFrame) -> DataFrame:
+    """``word``, ``post_id``, ``length`` and ``occurrences``: a row per word of each post, and
+    one with the word null per post.  Words are counted within a post's row, without a shuffle."""
+    text = F.concat(F.coalesce("title", F.lit("")), F.lit(" "), F.coalesce("content", F.lit("")))
+    words = posts.select("post_id", F.sort_array(word_tokens(text)).alias("words")).withColumn("length", F.size("words"))
+    # Equal words stand together: each run's last position, and the one before it, give its length.
+    runs = words.withColumn("runs", F.filter(F.transform("words", lambda word, i: F.when(
+        ~word.eqNullSafe(F.get("words", i + 1)), F.struct(word.alias("word"), (i + 1).alias("end")))),
+        lambda run: run.isNotNull()))
+    counts = F.transform("runs", lambda run, i: F.struct(run["word"].alias("word"), (
+        run["end"] - F.coalesce(F.get("runs", i - 1)["end"], F.lit(0))).cast("bigint").alias("occurrences")))
+    whole = F.array(F.struct(F.lit(None).cast("string").alias("word"), F.lit(0).cast("bigint").alias("occurrences")))
+    return runs.select("post_id", "length", F.inline(F.concat(whole, counts))) \
+        .select("word", "post_id", "length", "occurrences")
+
+
 def build_index(posts: DataFrame, folder: str) -> DataFrame:
     """Write one row per word and post, sorted by word, to a new folder; returns it as read back.
 
-    ``posts`` has ``post_id``, ``title`` and ``content``.  A search for a few words skips all row
-    groups but theirs.  A word that is in very many posts is spread over several files.
+    ``posts`` has ``post_id``, ``title`` and ``content``, one row per post.  A search for a few words
+    skips all row groups but theirs.  A word that is in very many posts is spread over several files.
     The word null has one row per post, for counting posts and their lengths.
     """
-    text = F.concat(F.coalesce("title", F.lit("")), F.lit(" "), F.coalesce("content", F.lit("")))
-    words = posts.select("post_id", word_tokens(text).alias("words")).withColumn("length", F.size("words"))
-    counted = words.select("post_id", "length", F.explode("words").alias("word")) \
-        .groupBy("word", "post_id", "length").agg(F.count("*").alias("occurrences"))
-    whole = words.select(F.lit(None).cast("string").alias("word"), "post_id", "length", F.lit(0).cast("bigint").alias("occurrences"))
-    index = counted.unionByName(whole)
+    index = word_counts(posts)
     index.repartitionByRange("word", "post_id").sortWithinPartitions("word", "post_id").write.parquet(folder)
     return posts.sparkSession.read.schema(index.schema).parquet(folder)
 

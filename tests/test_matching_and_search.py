@@ -62,6 +62,14 @@ def test_search_reads_only_its_words(spark, scratch):
     assert post_search.search(post_search.build_index(posts.limit(0), os.path.join(scratch, "none")), ["red"]).count() == 0
 
 
+def test_words_are_counted_without_a_shuffle(spark):
+    posts = spark.createDataFrame([(1, "b A", "a, c b a"), (2, None, None), (3, "x", "X x")], "post_id long, title string, content string")
+    counts = post_search.word_counts(posts)
+    assert sorted(map(tuple, counts.collect()), key=str) == sorted([
+        (None, 1, 6, 0), ("a", 1, 6, 3), ("b", 1, 6, 2), ("c", 1, 6, 1), (None, 2, 0, 0), (None, 3, 3, 0), ("x", 3, 3, 3)], key=str)
+    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+
+
 def test_splits_equal_plain_means_in_any_blocks(spark, scratch, monkeypatch):
     monkeypatch.setattr(mood, "BLOCK_ROWS", 7)
     draw = np.random.default_rng(4)

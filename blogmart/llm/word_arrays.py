@@ -147,8 +147,14 @@ def _mixed(hashes: np.ndarray) -> np.ndarray:
 def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """A hash of every run of ``length`` consecutive words."""
     count = max(0, len(hashes) - length + 1)
-    combined = np.zeros(count, np.uint64)
-    for shift in range(length):
-        combined *= np.uint64(_BASE)
-        combined += hashes[shift:shift + count]
+    combined, covered = np.zeros(count, np.uint64), 0
+    run, size = hashes, 1  # a hash of every run of ``size`` words, doubled step by step
+    while covered < length:
+        power = np.uint64(pow(_BASE, size, 2**64))
+        if length & size:
+            combined = combined * power + run[covered:covered + count]
+            covered += size
+        if covered < length:
+            run = run[:-size] * power + run[size:]
+            size *= 2
     return _mixed(combined)

@@ -3,9 +3,10 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
-from blogmart.llm import decontamination, quality_rules
+from blogmart.llm import decontamination, quality_rules, word_arrays
 
 
 def random_texts(seed, count, longest):
@@ -65,3 +66,12 @@ def test_measures_and_base_rules(spark):
         # Without labels no further rule can be set, so the base rules decide.
         assert row["kept"] == (not failed)
     assert quality_rules.rule_verdicts(docs.limit(0), labels).count() == 0
+
+
+@pytest.mark.parametrize("length", [1, 2, 3, 8, 13])
+def test_window_hashes_equal_plain_polynomials(length):
+    words = np.random.default_rng(5).integers(0, 2**63, 20, dtype=np.uint64)
+    plain = [sum(int(word) * pow(word_arrays._BASE, length - 1 - k, 2**64) for k, word in enumerate(words[i:i + length])) % 2**64
+             for i in range(len(words) - length + 1)]
+    assert word_arrays.window_hashes(words, length).tolist() == word_arrays._mixed(np.array(plain, np.uint64)).tolist()
+    assert len(word_arrays.window_hashes(words[:length - 1], length)) == 0

@@ -3,8 +3,9 @@
 A window is a run of consecutive words.  For every window the smallest doc_id
 that holds it is found, and each other document loses the words of that window,
 so a passage stays only where it occurs first.  Windows are compared by a
-64-bit hash; counting and joining are keyed by the window, so no task gathers
-the documents that share a passage.
+64-bit hash and shuffled once.  Each megabyte of text sends a window once, with
+the documents that have it there, so a passage that many documents share brings
+few rows to the task that compares them.
 
 There are as many windows as words.  They are worked through in blocks of the
 hash, one after the other, and each block's shuffle files go before the next
@@ -18,7 +19,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blogmart.llm.tables import nested, read_table, stored
@@ -35,30 +36,43 @@ def _windows(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return hashes[at], text_of[at], at
 
 
-def window_keys(docs: DataFrame, length: int, block: int, blocks: int) -> DataFrame:
-    """(window, doc_id) for the windows whose hash belongs to a block."""
+def window_documents(docs: DataFrame, length: int, block: int, blocks: int) -> DataFrame:
+    """(window, first, doc_ids) for the windows whose hash belongs to a block.
+
+    About a megabyte of text at a time gives one row per window: the smallest
+    document that has it there and, when it occurs more than once there, all of them.
+    """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = np.asarray(batch.column(0))
             for row, words in split_words(batch.column(1), WHITE_SPACE):
                 hashes, text_of, _ = _windows(words, length)
-                chosen = hashes % np.uint64(blocks) == block
+                chosen = np.flatnonzero(hashes % np.uint64(blocks) == block)
+                chosen = chosen[np.argsort(hashes[chosen])]
+                windows, owners = hashes[chosen].view(np.int64), ids[row + text_of[chosen]]
+                starts = np.flatnonzero(np.diff(windows, prepend=~windows[:1]))
+                sizes = np.diff(starts, append=len(windows))
+                several = sizes > 1
+                ends = np.cumsum(np.where(several, sizes, 0))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes[chosen].view(np.int64)), pa.array(ids[row + text_of[chosen]])],
-                    ["window", "doc_id"])
+                    [pa.array(windows[starts]), pa.array(np.minimum.reduceat(owners, starts) if len(starts) else owners),
+                     pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()),
+                                              pa.array(owners[np.repeat(several, sizes)]), mask=pa.array(~several))],
+                    ["window", "first", "doc_ids"])
     return docs.where("doc_id is not null and text is not null") \
-        .select(F.col("doc_id").cast("bigint"), "text").mapInArrow(rows, "window bigint, doc_id bigint")
+        .select(F.col("doc_id").cast("bigint"), "text") \
+        .mapInArrow(rows, "window bigint, first bigint, doc_ids array<bigint>")
 
 
 def repeated_windows(docs: DataFrame, length: int, blocks: int) -> DataFrame:
     """(doc_id, window) for the windows of a document that a smaller doc_id has too."""
     found = []
     for block in range(blocks):
-        windows = window_keys(docs, length, block, blocks)
-        first = stored(windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                       .where("first < last").select("window", "first"), "first-documents")
-        found.append(stored(windows.join(first, "window").where("doc_id > first").select("doc_id", "window"),
-                            "repeated-windows"))
+        windows = window_documents(docs, length, block, blocks) \
+            .withColumn("smallest", F.min("first").over(Window.partitionBy("window"))) \
+            .where("first > smallest or doc_ids is not null")
+        found.append(stored(windows.select(F.explode(F.coalesce("doc_ids", F.array("first"))).alias("doc_id"), "window", "smallest")
+                            .where("doc_id > smallest").select("doc_id", "window"), "repeated-windows"))
     return reduce(DataFrame.union, found)
 
 

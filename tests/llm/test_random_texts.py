@@ -2,11 +2,12 @@
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from blogmart.llm import decontamination, quality_rules, word_arrays
+from blogmart.llm import decontamination, quality_rules, repeated_passages, word_arrays
 
 
 def random_texts(seed, count, longest):
@@ -75,3 +76,25 @@ def test_window_hashes_equal_plain_polynomials(length):
              for i in range(len(words) - length + 1)]
     assert word_arrays.window_hashes(words, length).tolist() == word_arrays._mixed(np.array(plain, np.uint64)).tolist()
     assert len(word_arrays.window_hashes(words[:length - 1], length)) == 0
+
+
+def test_a_shared_window_is_sent_once(spark):
+    passage = [f"w{i}" for i in range(20)]
+    docs = spark.createDataFrame([(i, " ".join(passage)) for i in range(50, 0, -1)], "doc_id bigint, text string").coalesce(1)
+    rows = [row for block in range(2) for row in repeated_passages.window_documents(docs, 13, block, 2).collect()]
+    assert len(rows) == len({row["window"] for row in rows}) == len(passage) - 12
+    assert all(row["first"] == 1 and sorted(row["doc_ids"]) == list(range(1, 51)) for row in rows)
+
+
+def test_repeated_windows_of_documents_in_any_order(spark):
+    texts = random_texts(7, 120, 40)
+    ids = random.Random(8).sample(range(1000), len(texts))
+    holders = {}
+    for i, text in zip(ids, texts):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        for k in range(len(words) - 2):
+            holders.setdefault(tuple(words[k:k + 3]), set()).add(i)
+    docs = spark.createDataFrame(list(zip(ids, texts)), "doc_id bigint, text string").repartition(5)
+    found = repeated_passages.repeated_windows(docs, 3, 2).distinct().groupBy("doc_id").count().collect()
+    expected = Counter(i for documents in holders.values() for i in documents if i > min(documents))
+    assert {row["doc_id"]: row["count"] for row in found} == expected

comment_review_daily_update: score only comments that have an author

Symptom: Applying a delivery scored and stored the text of every touched comment, also of those without a registered author, which are never published. Looking up the delivered authors' comments read all texts too.
Evidence: One stage took half of the CPU time. It scored 900,000 comments, of which 538,611 are reviews, and picked the latest version of every comment with its text before dropping the untouched ones.
Fix: Comments without an author keep no text in the stored table, so there is nothing to score. Touched comments are found by id, author and time alone, and chosen before their latest version is picked.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1231 -> 850 s, shuffle 3.29 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 8.67 -> 7.41 GB, longest task 44 -> 25 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 6418 -> 4489 s, shuffle 19.87 -> 17.29 GB, spill 60.20 -> 46.82 GB, read 52.22 -> 44.67 GB, longest task 257 -> 134 s, peak JVM execution memory of a task 2449 -> 2147 MB; with hot keys, at 1 GB of input CPU 1112 -> 917 s, shuffle 3.27 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 8.64 -> 7.43 GB, longest task 38 -> 27 s, peak JVM execution memory of a task 520 -> 470 MB.

@@ -7,7 +7,7 @@ a delivery can touch are those of its comments and those of its authors' comment
 only these are built again, and only those that really changed are added to the table.
 
 Comments that are no reviews at present are kept in the stored table without an
-author and left out on reading.
+author or a text and left out on reading.
 """
 
 from __future__ import annotations
@@ -44,11 +44,14 @@ class ReviewTable:
         """Apply one delivery.  Doing so again, also after a stop midway, is safe."""
         self.comments.merge(comments)
         self.authors.merge(authors)
-        current = self.comments.current()
+        touched = self.comments.stored().join(self._touched(comments, authors), "comment_id", "left_semi")
+        self.reviews.merge(self._build(self.comments.latest(touched)))
+
+    def _touched(self, comments: DataFrame, authors: DataFrame) -> DataFrame:
+        """Ids of the delivered comments and of the delivered authors' comments, found without reading texts."""
         names = authors.select(F.col("author_id").cast("string").alias("author")).distinct()
-        touched = comments.select("comment_id").union(
-            current.select("comment_id", "author").join(names, "author", "left_semi").select("comment_id"))
-        self.reviews.merge(self._build(current.join(touched, "comment_id", "left_semi")))
+        written = self.comments.latest(self.comments.stored().select("comment_id", "author", "ingested_at"))
+        return comments.select("comment_id").union(written.join(names, "author", "left_semi").select("comment_id"))
 
     def _build(self, comments: DataFrame) -> DataFrame:
         # A change comes with the newer of the two records behind a review.
@@ -57,10 +60,12 @@ class ReviewTable:
             F.col("ingested_at").alias("known_at"))
         matched = comments.join(authors, (F.col("author") == F.col("author_id"))
                                 & F.col("content").isNotNull(), "left")
+        # Without an author there is no review yet, so its text need not be scored or stored.
         rows = matched.select(
             "author_id", F.col("name").alias("author"), F.col("post_id").cast("string").alias("post_id"),
             F.col("comment_id").cast("string").alias("comment_id"), "date",
-            F.lower("content").alias("content"), F.greatest("ingested_at", "known_at").alias("changed_at"))
+            F.when(F.col("author_id").isNotNull(), F.lower("content")).alias("content"),
+            F.greatest("ingested_at", "known_at").alias("changed_at"))
         return sentiment.with_sentiment(rows, "content", self.model, "score", "sentiment")
 
     def current(self) -> DataFrame:

@@ -107,6 +107,8 @@ def test_reviews_follow_comments_and_authors(spark):
              authors((7, "Ash", at(1))))
     table.apply(*first)
     assert reviews() == [("1", "Ash", "good", "POSITIVE")]
+    stored = {r["comment_id"]: (r["content"], r["sentiment"]) for r in spark.table(table.reviews.name).collect()}
+    assert stored == {"1": ("good", "POSITIVE"), "2": (None, None), "3": (None, None), "4": (None, None)}
     # Author 8 turns up after their comment, and author 7 gets another name.
     table.apply(comments(), authors((8, "Blair", at(2)), (7, "Ashe", at(2))))
     assert reviews() == [("1", "Ashe", "good", "POSITIVE"), ("2", "Blair", "good", "POSITIVE")]
@@ -119,3 +121,19 @@ def test_reviews_follow_comments_and_authors(spark):
     table.apply(*first)
     table.apply(*last)
     assert reviews() == expected and spark.table(table.reviews.name).count() == before
+
+
+def test_comments_touched_by_a_delivery_are_found_without_their_texts(spark):
+    model = sentiment.load_model(spark.createDataFrame([("good", 2.0)], "token string, valence double"),
+                                 spark.createDataFrame([("not", "negator")], "token string, role string"))
+    table = ReviewTable(spark, new_database(spark, "touched_test"), model, buckets=2)
+    # Comment 1 changes its author, comment 3 has none, and comment 4 comes twice.
+    comments = spark.createDataFrame([(i, 1, "Good", author, None, None, at(day)) for i, author, day in [
+        (1, "7", 1), (1, "8", 2), (2, "7", 1), (3, None, 1), (4, "8", 1), (4, "8", 1)]], BLOG_COMMENTS)
+    table.comments.merge(comments.where(F.col("ingested_at") < F.lit(at(2))))
+    table.comments.merge(comments)
+    authors = spark.createDataFrame([(8, "Blair", None, None, None, None, at(3))] * 2, BLOG_AUTHORS)
+    touched = table._touched(comments.where("comment_id = 3"), authors)
+    assert {r["comment_id"] for r in touched.collect()} == {1, 3, 4}
+    scans = [line for line in touched._jdf.queryExecution().executedPlan().toString().split("\n") if "FileScan" in line]
+    assert scans and not any("content" in line for line in scans)

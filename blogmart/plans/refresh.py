@@ -25,8 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blogmart.operators import checks
-from blogmart.plans.star import (STAR_TABLES, Exports, Scorer, read_staged, stage_star_table,
-                                 staged_path)
+from blogmart.plans.star import STAR_TABLES, Exports, Scorer, read_staged, stage_star_table
 from blogmart.session import new_run_folder
 from blogmart.sources import warehouse
 
@@ -71,10 +70,9 @@ def staged_tables(spark: SparkSession, staging_root: str) -> dict[str, DataFrame
     return {name: read_staged(spark, staging_root, name) for name in STAR_TABLES}
 
 
-def load_all(spark: SparkSession, staging_root: str, database: str, mode: str) -> None:
-    for name in STAR_TABLES:
-        warehouse.bulk_load(spark, staged_path(spark, staging_root, name),
-                            f"`{database}`.`{name}`", mode)
+def load_all(spark: SparkSession, staged: dict[str, DataFrame], database: str, mode: str) -> None:
+    for name, table in staged.items():
+        warehouse.bulk_load(spark, table, f"`{database}`.`{name}`", mode)
 
 
 def table_counts(spark: SparkSession, database: str) -> DataFrame:
@@ -104,7 +102,7 @@ def refresh_warehouse(spark: SparkSession, exports: Exports, staging_root: str,
     widths = _stored(checks.column_violations(staged), f"{reports}/widths")
     if strict and not (keys.isEmpty() and widths.isEmpty()):
         raise ViolationsFound("staged tables break declared keys or widths; nothing was loaded")
-    load_all(spark, staging_root, database, mode)
+    load_all(spark, staged, database, mode)
     return RefreshResult(table_counts(spark, database), keys, widths)
 
 

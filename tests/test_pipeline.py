@@ -114,6 +114,21 @@ def test_refresh_overwrite_append_and_strict(spark, exports, scratch):
     assert {r["script_name"] for r in log} == {"authors", "posts", "comments"}
 
 
+def test_a_load_takes_the_tables_that_were_checked(spark, exports, scratch):
+    root, db = os.path.join(scratch, "staging"), "blogmart_test_checked"
+    refresh.stage_all(spark, exports, root)
+    checked = refresh.staged_tables(spark, root)
+    # Another run stages the author table anew, without any author.
+    star.staging_table(spark, root, "author").write(checked["author"].limit(0))
+    warehouse.create_database(spark, db, os.path.join(scratch, "wh"))
+    warehouse.create_warehouse_tables(spark, db)
+    for _ in range(2):
+        refresh.load_all(spark, checked, db, "append")
+    loaded = dict(refresh.table_counts(spark, db).collect())
+    assert loaded == {name: 2 * table.count() for name, table in checked.items()}
+    assert loaded["author"] == 2 * len(AUTHORS) and loaded["comments"] == 2 * len(COMMENTS)
+
+
 def test_bulk_load_binds_by_name(spark, scratch):
     staged = os.path.join(scratch, "wc")
     spark.createDataFrame([("Ash", "7", "1", "2")],
